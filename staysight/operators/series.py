@@ -83,13 +83,15 @@ def coverage(intervals: DataFrame, bounds: DataFrame, grain: str, keys: Sequence
     delta = events.groupBy(*keys, "bucket").agg(F.sum("_d").alias("_delta"))
     cal = bounds.select(F.explode(spine(F.col("lo"), F.col("hi"), grain)).alias("bucket"))
     if keys:
-        cal = cal.crossJoin(domain.select(*keys).distinct())
-        cond = [cal["bucket"] == delta["bucket"]] + [cal[k].eqNullSafe(delta[k]) for k in keys]
-        joined = cal.join(delta, cond, "left").select(cal["bucket"], *[cal[k] for k in keys], "_delta")
-    else:
-        joined = cal.join(delta, "bucket", "left")
-    w = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.select("bucket", *keys,
+        cal = cal.crossJoin(domain.select(*[F.col(k).alias(f"_n_{k}") for k in keys]).distinct())
+    facts = delta.select(F.col("bucket").alias("_f_bucket"), *[F.col(k).alias(f"_f_{k}") for k in keys], "_delta")
+    cond = F.col("bucket") == F.col("_f_bucket")
+    for k in keys:
+        cond = cond & F.col(f"_n_{k}").eqNullSafe(F.col(f"_f_{k}"))
+    joined = cal.join(facts, cond, "left")
+    w = (Window.partitionBy(*[f"_n_{k}" for k in keys]).orderBy("bucket")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return joined.select("bucket", *[F.col(f"_n_{k}").alias(k) for k in keys],
                          F.sum(F.coalesce(F.col("_delta"), F.lit(0))).over(w).cast("bigint").alias("n"))
 
 

@@ -76,23 +76,25 @@ def running_totals(daily: DataFrame, measures: Sequence[str], keys: Sequence[str
     bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     cal = bounds.select(F.explode(spine(F.col("lo"), F.col("hi"), DAY)).alias("day"))
     if keys:
-        cal = cal.crossJoin(daily.select(*keys).distinct())
-        cond = [cal["day"] == daily["day"]] + [cal[k].eqNullSafe(daily[k]) for k in keys]
-        joined = cal.join(daily, cond, "left").select(cal["day"], *[cal[k] for k in keys],
-                                                      *[daily[m] for m in measures])
-    else:
-        joined = cal.join(daily, "day", "left")
-    w = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = joined.select("day", *keys, *[F.sum(F.coalesce(F.col(m), F.lit(0))).over(w).alias(m)
-                                        for m in measures])
+        cal = cal.crossJoin(daily.select(*[F.col(k).alias(f"_n_{k}") for k in keys]).distinct())
+    facts = daily.select(F.col("day").alias("_f_day"), *[F.col(k).alias(f"_f_{k}") for k in keys],
+                         *[F.col(m).alias(f"_f_{m}") for m in measures])
+    cond = F.col("day") == F.col("_f_day")
+    for k in keys:
+        cond = cond & F.col(f"_n_{k}").eqNullSafe(F.col(f"_f_{k}"))
+    joined = cal.join(facts, cond, "left")
+    w = (Window.partitionBy(*[f"_n_{k}" for k in keys]).orderBy("day")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = joined.select("day", *[F.col(f"_n_{k}").alias(k) for k in keys],
+                        *[F.sum(F.coalesce(F.col(f"_f_{m}"), F.lit(0))).over(w).alias(m) for m in measures])
     return cum, bounds
 
 
 def range_sums(periods: DataFrame, cum: DataFrame, bounds: DataFrame, measures: Sequence[str],
                keys: Sequence[str] = (), s: str = "s", e: str = "e") -> DataFrame:
-    """Sum of each measure over ``[s, e]`` for every row of ``periods``.
+    """Sum of each measure over ``[s, e]`` for every row of ``periods`` (and key).
 
-    Two lookups into the running totals per period (and key): the total at
+    Two lookups into the running totals per period and key: the total at
     ``e`` minus the total at ``s - 1``, each clamped to the active span.
     """
     lo, hi = F.col("lo"), F.col("hi")
@@ -101,21 +103,19 @@ def range_sums(periods: DataFrame, cum: DataFrame, bounds: DataFrame, measures:
         *periods.columns,
         F.when(F.col(e) >= lo, F.least(F.col(e), hi)).alias("_hd"),
         F.when(before >= lo, F.least(before, hi)).alias("_ld"))
-    hi_cum = cum.select(F.col("day").alias("_hd"), *[F.col(k).alias(f"_hk_{k}") for k in keys],
-                        *[F.col(m).alias(f"_h_{m}") for m in measures])
-    lo_cum = cum.select(F.col("day").alias("_ld"), *[F.col(k).alias(f"_lk_{k}") for k in keys],
-                        *[F.col(m).alias(f"_l_{m}") for m in measures])
     if keys:
-        p = p.crossJoin(cum.select(*keys).distinct())
-        out = p.join(hi_cum, [p["_hd"] == hi_cum["_hd"]] + [p[k].eqNullSafe(hi_cum[f"_hk_{k}"]) for k in keys],
-                     "left").drop(hi_cum["_hd"])
-        out = out.join(lo_cum, [out["_ld"] == lo_cum["_ld"]] + [out[k].eqNullSafe(lo_cum[f"_lk_{k}"])
-                                                                 for k in keys], "left").drop(lo_cum["_ld"])
-    else:
-        out = p.join(hi_cum, "_hd", "left").join(lo_cum, "_ld", "left")
+        p = p.crossJoin(cum.select(*[F.col(k).alias(f"_n_{k}") for k in keys]).distinct())
+    out = p
+    for side in ("h", "l"):
+        look = cum.select(F.col("day").alias(f"_{side}_day"), *[F.col(k).alias(f"_{side}k_{k}") for k in keys],
+                          *[F.col(m).alias(f"_{side}_{m}") for m in measures])
+        cond = F.col(f"_{side}d") == F.col(f"_{side}_day")
+        for k in keys:
+            cond = cond & F.col(f"_n_{k}").eqNullSafe(F.col(f"_{side}k_{k}"))
+        out = out.join(look, cond, "left")
     vals = [(F.coalesce(F.col(f"_h_{m}"), F.lit(0)) - F.coalesce(F.col(f"_l_{m}"), F.lit(0))).alias(m)
             for m in measures]
-    return out.select(*periods.columns, *keys, *vals)
+    return out.select(*periods.columns, *[F.col(f"_n_{k}").alias(k) for k in keys], *vals)
 
 
 def guest_days(tables, span=None) -> DataFrame:
