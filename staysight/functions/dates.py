@@ -113,7 +113,7 @@ def parse_request_date(col) -> Column:
     m = F.regexp_extract(c, REQUEST_DATE_PATTERN, 2)
     d = F.trim(F.regexp_extract(c, REQUEST_DATE_PATTERN, 3))
     matched = c.rlike(REQUEST_DATE_PATTERN)
-    yi, mi, di = y.cast("int"), m.cast("int"), d.cast("int")
+    yi, mi, di = y.try_cast("int"), m.try_cast("int"), d.try_cast("int")
     month_ok = mi.between(1, 12) & (yi >= 1)
     first = F.make_date(yi, mi, F.lit(1))
     day_ok = (di >= 1) & (di <= F.dayofmonth(F.last_day(first)))
