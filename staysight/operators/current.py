@@ -5,10 +5,12 @@ reservation, in arrival order, with late and repeated rows.  A reservation
 counts once, as its row with the latest ``updated_at``; rows tied on key and
 ``updated_at`` are identical copies.
 
-``latest_versions`` keeps that row with one hash aggregate on the key, taking
-the maximum of ``struct(updated_at, ...)``: the partial aggregate already
-collapses repeats on the map side, there is no sort, and the key is a
-reservation id, which cannot be skewed the way a guest or a room can.
+``latest_versions`` keeps that row with one aggregate on the key.  When the
+carried columns are all fixed-width (ids and timestamps) it uses ``max_by``
+per column, which runs as a hash aggregate with map-side partial
+aggregation; otherwise it takes the maximum of ``struct(updated_at, ...)``,
+which Spark runs as a sort aggregate.  Either way the key is a reservation
+id, which cannot be skewed the way a guest or a room can.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ROOM_KEY = "room_reservation_id"
 VENUE_KEY = "venue_reservation_id"
@@ -32,9 +35,14 @@ def latest_versions(df: DataFrame, key: str, columns: Sequence[str] | None = Non
     """
     wanted = list(columns) if columns is not None else list(df.columns)
     others = [c for c in df.columns if c in wanted and c not in (key, version)]
+    order = [c for c in df.columns if c == key or c == version or c in others]
+    fixed = (T.LongType, T.IntegerType, T.TimestampNTZType, T.TimestampType, T.DateType, T.DoubleType)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if all(isinstance(types[c], fixed) for c in others):
+        aggs = [F.max(version).alias(version)] + [F.max_by(c, version).alias(c) for c in others]
+        return df.groupBy(key).agg(*aggs).select(*order)
     packed = F.max(F.struct(F.col(version).alias(version), *[F.col(c) for c in others]))
     out = df.groupBy(key).agg(packed.alias("_latest"))
-    order = [c for c in df.columns if c == key or c == version or c in others]
     return out.select(*[F.col(key) if c == key else F.col("_latest")[c].alias(c) for c in order])
 
 

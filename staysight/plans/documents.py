@@ -25,6 +25,7 @@ from staysight.operators.measures import room_type_rows, stays
 from staysight.operators.series import DAY, MONTH, bucket_label, bucket_of, coverage, explode_spine
 from staysight.plans.requests import MONTHLY
 from staysight.plans.windows import kpi_columns, range_sums, running_totals, window_measures
+from staysight.session import checkpoint_root
 
 OCCUPANCY_TYPE = "array<struct<date:string,occupancy:bigint>>"
 REVENUE_TYPE = "array<struct<date:string,revenue:double>>"
@@ -82,7 +83,9 @@ def window_room_types(tables, windows: DataFrame, keys: Sequence[str], s: str =
     daily = rows.groupBy(as_date(ROOM_START).alias("day"), F.col("room_type_name").alias("roomType")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(length).alias("len_sum"), F.count(length).alias("len_n"))
     measures = ["n", "len_sum", "len_n"]
-    cum, bounds = running_totals(daily, measures, keys=["roomType"])
+    checkpoint_root(tables.spark)
+    cum, bounds = running_totals(daily.checkpoint(), measures, keys=["roomType"])
+    cum = cum.checkpoint()
     periods = windows.select(F.col(s).alias("s"), F.col(e).alias("e")).distinct()
     sums = range_sums(periods, cum, bounds, measures, keys=["roomType"]).where(F.col("n") > 0)
     avg = F.when(F.col("len_n") > 0, F.col("len_sum").cast("double") / F.col("len_n")).otherwise(F.lit(0.0))

@@ -7,8 +7,9 @@ of a year) is answered without a per-window scan:
    start day, revenue by receipt day) — at most one row per calendar day;
 2. running totals over the calendar turn every additive measure of a window
    ``[s, e]`` into two equi-join lookups, ``total(e) - total(s - 1)``;
-3. distinct guests, which do not add up, come from the distinct
-   (guest, day) pairs joined to the days of each distinct window.
+3. distinct guests, which do not add up, come from a calendar grid built
+   from each guest's booking days and the next one (``guest_return_grid``),
+   again two lookups per window.
 
 Windows are deduplicated first, so a log of millions of requests costs as
 much as its distinct windows, which the calendar bounds.  The per-day tables
@@ -33,6 +34,7 @@ from staysight.operators.bookings import (
 )
 from staysight.operators.measures import ready_inventory
 from staysight.operators.series import DAY, spine
+from staysight.session import checkpoint_root
 
 ADDITIVE = ["booked_rooms", "booked_venues", "revenue"]
 
@@ -136,27 +138,76 @@ def guest_days(tables, span=None) -> DataFrame:
     return pairs.join(tables.guest_details.select("guest_id"), "guest_id", "left_semi")
 
 
-def period_guests(periods: DataFrame, gdays: DataFrame, s: str = "s", e: str = "e") -> DataFrame:
+def guest_return_grid(gdays: DataFrame, span: DataFrame) -> DataFrame:
+    """Table ``y, e, v`` from which any window's distinct guests are two lookups.
+
+    For every guest-day ``(g, d)`` let ``n`` be the guest's next booking day
+    (null for the last one).  A guest is counted in ``[s, e]`` exactly once,
+    at its last booking day ``d`` in the window, i.e. the pair with
+    ``s <= d <= e < n``.  With ``v(y, e)`` = number of pairs with ``d <= y``
+    and ``n > e``, the window count is ``v(e, e) - v(s - 1, e)``.
+
+    The pairs are reduced to counts per ``(d, n)`` first; the grid itself has
+    one row per day pair ``d <= e`` of the active span, so its size is set by
+    the calendar, not by the number of guests or bookings.  The next-day
+    window is keyed by guest over distinct guest-days, so even the walk-in
+    account has at most one row per day.
+    """
+    by_guest = Window.partitionBy("guest_id").orderBy("day")
+    pairs = gdays.select("day", F.lead("day").over(by_guest).alias("nxt"))
+    cells = pairs.groupBy("day", "nxt").agg(F.count(F.lit(1)).alias("m"))
+    per_day = cells.groupBy(F.col("day").alias("_t_day")).agg(F.sum("m").alias("tot"))
+    finite = cells.where(F.col("nxt").isNotNull()).select(
+        F.col("day").alias("_c_d"), F.col("nxt").alias("_c_e"), "m")
+    days = span.select(F.explode(spine(F.col("lo"), F.col("hi"), DAY)).alias("d"), "hi")
+    grid = days.select("d", F.explode(spine(F.col("d"), F.col("hi"), DAY)).alias("e"))
+    g = (grid.join(finite, (F.col("d") == F.col("_c_d")) & (F.col("e") == F.col("_c_e")), "left")
+         .join(per_day, F.col("d") == F.col("_t_day"), "left"))
+    upto_e = Window.partitionBy("d").orderBy("e").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = g.select("d", "e", (F.coalesce(F.col("tot"), F.lit(0))
+                                - F.sum(F.coalesce(F.col("m"), F.lit(0))).over(upto_e)).alias("w"))
+    upto_d = Window.partitionBy("e").orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return after.select(F.col("d").alias("y"), "e", F.sum("w").over(upto_d).alias("v"))
+
+
+def period_guests(periods: DataFrame, gdays: DataFrame, span: DataFrame, s: str = "s",
+                  e: str = "e") -> DataFrame:
     """Exact distinct registered guests of every distinct period ``[s, e]``.
 
-    Each period is expanded to its days inside the active span and joined to
-    the distinct guest-days on the day; the count is a two-level distinct
-    aggregate keyed by the period.
+    ``span`` is one row ``lo, hi`` covering every booking day.  Each period
+    costs two equi-join lookups into ``guest_return_grid``.
     """
-    span = gdays.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = periods.crossJoin(F.broadcast(span)).select(
-        s, e, F.explode(spine(F.greatest(F.col(s), F.col("lo")), F.least(F.col(e), F.col("hi")), DAY)).alias("day"))
-    counted = days.join(gdays, "day").groupBy(s, e).agg(F.count_distinct("guest_id").alias("guests"))
-    return periods.join(counted, [s, e], "left").select(
-        *periods.columns, F.coalesce(F.col("guests"), F.lit(0)).cast("bigint").alias("guests"))
+    grid = guest_return_grid(gdays, span).checkpoint()
+    lo, hi = F.col("lo"), F.col("hi")
+    inside = (F.col(e) >= lo) & (F.col(s) <= hi)
+    before = F.date_sub(F.col(s), 1)
+    p = periods.crossJoin(F.broadcast(span)).select(
+        *periods.columns,
+        F.when(inside, F.least(F.col(e), hi)).alias("_ec"),
+        F.when(inside & (before >= lo), F.least(before, hi)).alias("_sc"))
+    top = grid.select(F.col("y").alias("_ay"), F.col("e").alias("_ae"), F.col("v").alias("_a"))
+    low = grid.select(F.col("y").alias("_by"), F.col("e").alias("_be"), F.col("v").alias("_b"))
+    out = (p.join(top, (F.col("_ay") == F.col("_ec")) & (F.col("_ae") == F.col("_ec")), "left")
+           .join(low, (F.col("_by") == F.col("_sc")) & (F.col("_be") == F.col("_ec")), "left"))
+    return out.select(*periods.columns, (F.coalesce(F.col("_a"), F.lit(0))
+                                         - F.coalesce(F.col("_b"), F.lit(0))).cast("bigint").alias("guests"))
 
 
 def period_measures(tables, periods: DataFrame, span=None) -> DataFrame:
-    """Bookings per channel, revenue and guests for every distinct period ``s, e``."""
-    cum, bounds = running_totals(daily_activity(tables, span), ADDITIVE)
+    """Bookings per channel, revenue and guests for every distinct period ``s, e``.
+
+    The per-day activity, its running totals and the per-period result are
+    small (bounded by the calendar and the distinct periods) and are
+    materialised with reliable checkpoints: each is used more than once, and
+    cutting the lineage keeps plans short and recovery cheap.
+    """
+    checkpoint_root(tables.spark)
+    daily = daily_activity(tables, span).checkpoint()
+    cum, bounds = running_totals(daily, ADDITIVE)
+    cum = cum.checkpoint()
     sums = range_sums(periods, cum, bounds, ADDITIVE)
-    guests = period_guests(periods, guest_days(tables, span))
-    return sums.join(guests, ["s", "e"])
+    guests = period_guests(periods, guest_days(tables, span), bounds)
+    return sums.join(guests, ["s", "e"]).checkpoint()
 
 
 def window_measures(tables, windows: DataFrame, s: str = "window_start", e: str = "window_end",
