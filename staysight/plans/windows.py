@@ -148,13 +148,17 @@ def guest_return_grid(gdays: DataFrame, span: DataFrame) -> DataFrame:
     and ``n > e``, the window count is ``v(e, e) - v(s - 1, e)``.
 
     The pairs are reduced to counts per ``(d, n)`` first; the grid itself has
-    one row per day pair ``d <= e`` of the active span, so its size is set by
-    the calendar, not by the number of guests or bookings.  The next-day
+    one row per day pair ``d <= e`` of ``span`` (the days the windows need),
+    so its size is set by the calendar, not by the number of guests or
+    bookings.  Pairs before the span cancel out of every lookup and are
+    dropped; a next day after the span counts as none.  The next-day
     window is keyed by guest over distinct guest-days, so even the walk-in
     account has at most one row per day.
     """
     by_guest = Window.partitionBy("guest_id").orderBy("day")
     pairs = gdays.select("day", F.lead("day").over(by_guest).alias("nxt"))
+    pairs = pairs.crossJoin(F.broadcast(span)).where(F.col("day").between(F.col("lo"), F.col("hi"))).select(
+        "day", F.when(F.col("nxt") <= F.col("hi"), F.col("nxt")).alias("nxt"))
     cells = pairs.groupBy("day", "nxt").agg(F.count(F.lit(1)).alias("m"))
     per_day = cells.groupBy(F.col("day").alias("_t_day")).agg(F.sum("m").alias("tot"))
     finite = cells.where(F.col("nxt").isNotNull()).select(
@@ -177,7 +181,9 @@ def period_guests(periods: DataFrame, gdays: DataFrame, span: DataFrame, s: str
     ``span`` is one row ``lo, hi`` covering every booking day.  Each period
     costs two equi-join lookups into ``guest_return_grid``.
     """
-    grid = guest_return_grid(gdays, span).checkpoint()
+    need = periods.agg(F.date_sub(F.min(s), 1).alias("_plo"), F.max(e).alias("_phi"))
+    grid_span = span.crossJoin(need).select(F.greatest("lo", "_plo").alias("lo"), F.least("hi", "_phi").alias("hi"))
+    grid = guest_return_grid(gdays, grid_span).checkpoint()
     lo, hi = F.col("lo"), F.col("hi")
     inside = (F.col(e) >= lo) & (F.col(s) <= hi)
     before = F.date_sub(F.col(s), 1)
