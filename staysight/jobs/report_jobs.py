@@ -18,7 +18,7 @@ from staysight.operators import series as S
 from staysight.plans.documents import documents
 from staysight.plans.reports import highlight_rows, pdf_rows, summary_rows
 from staysight.plans.requests import MONTHLY, resolve_one, valid
-from staysight.plans.windows import window_measures
+from staysight.plans.windows import one_window_measures
 from staysight.session import run_folder
 from staysight.sources.tables import load_tables
 from staysight.sources.writers import partition_path, replace_partition, write_json
@@ -42,9 +42,7 @@ def report_window(s, e, view: str):
 
 def _measures(spark, tables, s, e, view):
     ws, we = report_window(s, e, view)
-    w = spark.range(1).select(F.lit(ws).alias("window_start"), F.lit(we).alias("window_end"))
-    span = (ws - dt.timedelta(days=(we - ws).days + 1), we)
-    return window_measures(tables, w, span=span)
+    return one_window_measures(tables, ws, we)
 
 
 def report_summary(spark: SparkSession, source: str, s=Q1_START, e=Q1_END, view=MONTHLY) -> DataFrame:

@@ -16,7 +16,7 @@ from staysight.functions.dates import date_lit
 from staysight.operators import bookings as B
 from staysight.operators import measures as M
 from staysight.operators import series as S
-from staysight.plans.windows import single_window, window_kpis, window_measures
+from staysight.plans.windows import kpi_columns, one_window_measures
 from staysight.sources.tables import load_tables, source_table_report
 
 Q1_START, Q1_END = dt.date(2024, 1, 1), dt.date(2024, 3, 31)
@@ -95,20 +95,14 @@ def revenue_daily(spark: SparkSession, source: str, s=dt.date(2024, 3, 9),
     return S.revenue_daily(load_tables(spark, source), s, e)
 
 
-def _prev_span(s, e):
-    s, e = _as_date(s), _as_date(e)
-    return s - dt.timedelta(days=(e - s).days + 1), e
-
-
 def _as_date(d):
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
 
 
 def kpi_for_window(spark: SparkSession, source: str, s, e, period: str) -> DataFrame:
     """The four KPIs of ``[s, e]`` against the preceding period of equal length."""
-    tables = load_tables(spark, source)
-    k = window_kpis(tables, single_window(spark, s, e), keep=[], span=_prev_span(s, e))
-    return k.withColumn("period", F.lit(period))
+    m = one_window_measures(load_tables(spark, source), _as_date(s), _as_date(e))
+    return m.select(*kpi_columns(m), F.lit(period).alias("period"))
 
 
 def kpi_monthly(spark: SparkSession, source: str, s=dt.date(2024, 2, 1), e=dt.date(2024, 2, 29)) -> DataFrame:
@@ -139,9 +133,8 @@ def visitor_share(spark: SparkSession, source: str, s=Q1_START, e=Q1_END) -> Dat
 
 def visitor_trend(spark: SparkSession, source: str, s=Q1_START, e=Q1_END) -> DataFrame:
     """Change of all bookings of ``[s, e]`` against the preceding equal-length period."""
-    tables = load_tables(spark, source)
-    k = window_kpis(tables, single_window(spark, s, e), keep=[], span=_prev_span(s, e))
-    return k.select(F.col("totalBookingsChange").alias("visitor_trend"))
+    m = one_window_measures(load_tables(spark, source), _as_date(s), _as_date(e))
+    return m.select(*kpi_columns(m)).select(F.col("totalBookingsChange").alias("visitor_trend"))
 
 
 def stay_buckets_daily(spark: SparkSession, source: str, s=dt.date(2024, 2, 1),

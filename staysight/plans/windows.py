@@ -270,3 +270,42 @@ def window_kpis(tables, windows: DataFrame, keep: Sequence[str], s: str = "windo
 def single_window(spark, s, e) -> DataFrame:
     """One window row ``window_start, window_end`` from literal dates."""
     return spark.range(1).select(date_lit(s).alias("window_start"), date_lit(e).alias("window_end"))
+
+
+def one_window_measures(tables, s, e) -> DataFrame:
+    """``window_measures`` for one literal window, as a single pass of conditional aggregates.
+
+    Facts are filtered to the span of both periods (receipt bounds reach the
+    Parquet scan), then each measure is a ``count_if``/``sum(when ...)`` over
+    that span.  Guests are reduced to one row per guest with two flags
+    before the semi join with ``guest_details``.  Room and venue bookings
+    use one column set, so their current-version aggregates are shared.
+    """
+    import datetime as dt
+    s = dt.date.fromisoformat(s) if isinstance(s, str) else s
+    e = dt.date.fromisoformat(e) if isinstance(e, str) else e
+    pe = s - dt.timedelta(days=1)
+    ps = pe - dt.timedelta(days=(e - s).days)
+    rooms = ready_room_reservations(tables, ["room_reservation_id", "room_id", "guest_id", ROOM_START])
+    venues = ready_venue_reservations(tables, ["venue_reservation_id", "venue_id", "guest_id", VENUE_START])
+    b = (rooms.select(F.lit("room").alias("ch"), "guest_id", as_date(ROOM_START).alias("day"))
+         .unionByName(venues.select(F.lit("venue").alias("ch"), "guest_id", as_date(VENUE_START).alias("day")))
+         .where(F.col("day").between(F.lit(ps), F.lit(e))))
+    cur = F.col("day").between(F.lit(s), F.lit(e))
+    prev = F.col("day").between(F.lit(ps), F.lit(pe))
+    counts = b.agg(*[F.count_if(when & (F.col("ch") == ch)).alias(f"{p}_booked_{ch}s")
+                     for p, when in (("cur", cur), ("prev", prev)) for ch in ("room", "venue")])
+    flags = (b.where(F.col("guest_id").isNotNull())
+             .groupBy("guest_id").agg(F.max(cur).alias("_c"), F.max(prev).alias("_p"))
+             .join(tables.guest_details.select("guest_id"), "guest_id", "left_semi")
+             .agg(F.count_if("_c").alias("cur_guests"), F.count_if("_p").alias("prev_guests")))
+    rec = tables.receipt.where(in_window("receipt_date", ps, e)).select(
+        as_date("receipt_date").alias("day"), "receipt_total_amount")
+    rcur = F.col("day").between(F.lit(s), F.lit(e))
+    money = rec.agg(
+        F.coalesce(F.sum(F.when(rcur, F.col("receipt_total_amount"))), F.lit(0)).alias("cur_revenue"),
+        F.coalesce(F.sum(F.when(~rcur, F.col("receipt_total_amount"))), F.lit(0)).alias("prev_revenue"))
+    window = single_window(tables.spark, s, e).select(
+        "window_start", "window_end", F.lit(ps).alias("prev_start"), F.lit(pe).alias("prev_end"))
+    return (window.crossJoin(counts).crossJoin(money).crossJoin(flags)
+            .crossJoin(F.broadcast(ready_inventory(tables))))

@@ -85,3 +85,12 @@ def test_document_and_texts(spark, t):
     assert lines[0] == "Total Bookings: 7 (250.0% change)"
     assert lines[4] == "Visitor Distribution: 71% room guests, 29% venue visitors"
     assert lines[5] == "Visitor Trend: 250.0% increase this period"
+
+
+@pytest.mark.parametrize("s,e", [(D(2024, 2, 1), D(2024, 2, 29)), (D(2024, 2, 8), D(2024, 2, 14)),
+                                 (D(2024, 1, 1), D(2024, 3, 31)), (D(2023, 6, 1), D(2023, 6, 30))])
+def test_one_window_plan_equals_many_window_plan(spark, t, s, e):
+    from staysight.plans.windows import one_window_measures
+    one = one_window_measures(t, s, e)
+    many = window_measures(t, single_window(spark, s, e))
+    assert one.select(*kpi_columns(one)).first() == many.select(*kpi_columns(many)).first()
