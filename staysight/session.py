@@ -21,18 +21,18 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set up for a local session when missing."""
     root = spark.conf.get(CHECKPOINT_DIR, None)
+    sc = spark.sparkContext
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a shared folder before running this job")
-    root = tempfile.mkdtemp(prefix="staysight-")
-    sc.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_DIR, root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="staysight-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

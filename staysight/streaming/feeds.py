@@ -1,4 +1,4 @@
-"""Structured Streaming sources and drivers for the change feeds.
+"""Structured Streaming sources and runners for the change feeds.
 
 A feed is a folder of Parquet files (or a single file) read with its
 declared schema, one file per trigger so that files are taken in arrival
