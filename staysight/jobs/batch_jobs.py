@@ -162,8 +162,8 @@ def request_log_exports(spark: SparkSession, source: str, out_dir: str | None =
     excel = r.where(F.col("output") == "excel")
     pdf = r.where(F.col("output") == "pdf")
     keys = ["request_id", "report_date"]
-    m = window_measures(tables, excel.withColumn("report_date", F.col("as_of")))
-    docs = documents(tables, excel.withColumn("report_date", F.col("as_of")), keys=keys)
+    m = window_measures(tables, excel.withColumn("report_date", F.col("as_of"))).checkpoint()
+    docs = documents(tables, excel.withColumn("report_date", F.col("as_of")), keys=keys).checkpoint()
     parts = {
         "Summary": summary_rows(m, keys).select(*keys, "metric", "current_value", "change"),
         "Occupancy": docs.select(*keys, F.inline("occupancyData")),
