@@ -21,7 +21,7 @@ from staysight.plans.requests import MONTHLY, resolve_one, valid
 from staysight.plans.windows import one_window_measures
 from staysight.session import run_folder
 from staysight.sources.tables import load_tables
-from staysight.sources.writers import partition_path, replace_partition, write_json
+from staysight.sources.writers import replace_partition, write_json
 
 log = logging.getLogger(__name__)
 
@@ -143,8 +143,3 @@ def dashboard_json_export(spark: SparkSession, source: str, start="2024-02-10",
     write_json(doc, path)
     return spark.read.schema(doc.schema).json(path)
 
-
-__all__ = [
-    "report_summary", "report_highlights", "dashboard_pdf_export", "report_revenue",
-    "report_room_performance", "dashboard_excel_export", "dashboard_json_export", "partition_path",
-]

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysight.functions.dates import date_lit
 from staysight.operators import bookings as B
 from staysight.operators import measures as M
 from staysight.operators import series as S

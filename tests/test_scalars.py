@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
 
 from staysight.functions.numbers import change_text, peso_text, rounded_change
 from staysight.plans.requests import resolve_requests
