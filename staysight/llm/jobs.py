@@ -10,7 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysight.llm import exact_dedup, secrets, sharding, token_counts
+from staysight.llm import (exact_dedup, fingerprints, languages, line_dedup, mixing, packing, secrets, sharding, simhash,
+                           token_counts)
+from staysight.llm.expressions import words
+from staysight.llm.numbering import with_next
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +48,49 @@ def count_document_tokens(spark: SparkSession, folder: str, limit: int = 4096) -
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash of every document and the smallest id that it reaches over fingerprints at most two bits apart."""
+    found = simhash.near_duplicates(documents(spark, folder), "doc_id", "text", words=3, distance=2)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                        F.col("component").alias("component_id"))
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes."""
+    sized = documents(spark, folder).select("doc_id", "source", words(F.col("text")).alias("size"))
+    taken = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
+    return mixing.mix(sized, "doc_id", "source", "size").select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them; ``held_out`` marks the others."""
+    rows = documents(spark, folder).withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False)))
+    network = languages.fit(rows.where(~F.col("held_out")), "doc_id", "text", "lang")
+    return rows.select("doc_id", "held_out", languages.identify(F.col("text"), network).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketches of every document and of an edit of it, whose second half is the beginning of the next document.
+
+    ``near_edited`` and ``near_next`` estimate what share of word sequences a
+    document has in common with its edit and with the next document.
+    """
+    rows = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half),
+                      F.substring(F.col("next"), F.lit(1), half))
+    sketched = (with_next(rows, "doc_id", "text", "next").withColumn("edited", edited)
+                .select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                        *[fingerprints.sketch(F.col(c)).alias(c) for c in ("text", "edited", "next")]))
+    return sketched.select("doc_id", "n_chars", "edited_sha256", fingerprints.to_text(F.col("text")).alias("fingerprint"),
+                           fingerprints.to_text(F.col("edited")).alias("edited_fingerprint"),
+                           fingerprints.resemblance(F.col("text"), F.col("edited")).alias("near_edited"),
+                           fingerprints.resemblance(F.col("text"), F.col("next")).alias("near_next"))
+
+
 def shard_documents(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
     """Shard and slot of every document by its id, with its size and checksum."""
     text = F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8")
@@ -60,3 +106,16 @@ def mark_equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     rows = rows.withColumn("text_sha256", F.sha2("text", 256))
     return exact_dedup.mark_duplicates(rows, "doc_id", "text").select(
         "doc_id", F.col("keep_key").alias("keep_id"), "group_size", "kept", "text_sha256")
+
+
+def pack_documents(spark: SparkSession, folder: str, capacity: int = 2048) -> DataFrame:
+    """Where each piece of every tokenized document lies in sequences of ``capacity`` tokens."""
+    pieces = packing.cut_documents(documents(spark, folder), "doc_id", "text", tokenizer_file("byte_bpe_50k.json"),
+                                   capacity, end=1)
+    return packing.pack_pieces(pieces, "doc_id", capacity)
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that occur in an earlier one, and the number of lines cut."""
+    return line_dedup.drop_repeated_lines(documents(spark, folder).select("doc_id", "text"), "doc_id", "text",
+                                          "dropped_lines")

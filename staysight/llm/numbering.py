@@ -1,4 +1,4 @@
-"""Gapless row numbers and running totals over tables of any size.
+"""Row numbers, running totals and next rows over tables of any size.
 
 Rows are range-partitioned on their order, numbered inside each partition and
 shifted by the totals of the partitions before it.  No task ever sees more
@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 
 from staysight.session import checkpoint_root
 
+#: Distinct keys that are sorted together to find next rows.
+STRETCH = 1024
+
+
+def _placed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in order with a unique ascending ``_row`` and its range ``_part``, written so that they never change."""
+    checkpoint_root(rows.sparkSession)
+    return (rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+            .withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+            .withColumn("_part", F.shiftright("_row", 33)))
+
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], position: str) -> DataFrame:
     """Add ``position``: 0, 1, 2, ... within each group, by ``order`` ascending, nulls first.
@@ -22,11 +33,7 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], po
     positions in no particular sequence.  Pass narrow rows: they are written
     to the checkpoint folder once, so that a lost executor cannot renumber them.
     """
-    checkpoint_root(rows.sparkSession)
-    keys = [*groups, *order]
-    placed = (rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-              .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
-    placed = placed.withColumn("_part", F.shiftright("_row", 33))
+    placed = _placed(rows, [*groups, *order])
     parts = placed.groupBy("_part", *groups).agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(F.col("_part").alias("_p"), *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
@@ -36,3 +43,39 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], po
         same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))
     return (placed.join(parts, same)
             .select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(position)))
+
+
+def running_total(rows: DataFrame, group: str, order: Sequence[str], size: str, before: str) -> DataFrame:
+    """Add ``before``, the sum of ``size`` over the earlier rows of the group, and a unique ``_row``.
+
+    The rules of :func:`number_rows` hold for nulls, ties and the width of rows.
+    """
+    placed = _placed(rows, [group, *order])
+    own = Window.partitionBy("_part", group).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (placed.groupBy("_part", group).agg(F.sum(size).alias("_size"))
+             .select(F.col("_part").alias("_p"), F.col(group).alias("_g"),
+                     F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_shift")))
+    return (placed.withColumn("_within", F.coalesce(F.sum(size).over(own), F.lit(0)))
+            .join(parts, (F.col("_part") == F.col("_p")) & F.col(group).eqNullSafe(F.col("_g")))
+            .select(*rows.columns, "_row", (F.col("_within") + F.col("_shift")).alias(before)))
+
+
+def with_next(rows: DataFrame, key: str, value: str, following: str) -> DataFrame:
+    """Add ``following``, the ``value`` of the next row by ``key``; the first row follows the last.
+
+    Null keys come first, and rows that share a key follow each other by a hash
+    of ``value``.  Distinct keys are numbered and sorted in short stretches,
+    each of which also gets the first key of the stretch after it.
+    """
+    numbered = number_rows(rows.select(F.col(key).alias("_key")).distinct(), [], ["_key"], "_at")
+    last = F.lit(max(numbered.count() - 1, 0)).cast("long")
+    stretch, opens = F.floor(F.col("_at") / STRETCH), F.col("_at") % STRETCH == 0
+    own = F.struct(stretch.alias("stretch"), F.col("_at").alias("at"), F.lit(False).alias("ahead"))
+    ahead = F.struct(F.when(F.col("_at") == 0, F.floor(last / STRETCH)).otherwise(stretch - 1).alias("stretch"),
+                     F.when(F.col("_at") == 0, last + 1).otherwise(F.col("_at")).alias("at"), F.lit(True).alias("ahead"))
+    dealt = (rows.join(numbered, F.col(key).eqNullSafe(F.col("_key")))
+             .withColumn("_place", F.explode(F.when(opens, F.array(own, ahead)).otherwise(F.array(own)))))
+    order = Window.partitionBy("_place.stretch").orderBy("_place.at", F.xxhash64(value))
+    return (dealt.withColumn(following, F.lead(value).over(order)).where(~F.col("_place.ahead"))
+            .select(*rows.columns, following))
