@@ -23,7 +23,7 @@ BLOCK = 1024
 #: and is still a permutation for any number.
 ROUNDS = 60
 #: Slots that one row of the slot table unfolds into.
-UNFOLD = 1 << 14
+UNFOLD = 1 << 11
 
 
 def targets(sources: DataFrame, source: str, size: str, share: float, most: float,
@@ -77,8 +77,9 @@ def _slots(sources: DataFrame, shards: int, seed: int) -> DataFrame:
                .withColumn("short_at", shuffled(blocks - 1, blocks, key(F.col("full"))))
                .withColumn("slots", F.col("full") * blocks + F.least(blocks, F.ceil(F.col("rest") / BLOCK) + 1)))
     chunk = F.col("chunk") * UNFOLD
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots = (planned.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor(F.col("slots") / UNFOLD))))
-             .repartition("source", "chunk")
+             .repartition(tasks, "source", "chunk")
              .withColumn("slot", F.explode(F.sequence(chunk, chunk + UNFOLD - 1))).where("slot < slots")
              .withColumn("epoch", F.floor(F.col("slot") / blocks)).withColumn("at", F.col("slot") % blocks))
     passed = at * BLOCK - F.when(at > F.col("short_at"), BLOCK - F.col("short")).otherwise(0)
@@ -111,7 +112,8 @@ def mix(rows: DataFrame, key: str, source: str, size: str, share: float = 1.5, m
                       F.least(end, block + BLOCK).alias("to")))
     span = F.struct("epoch", (F.col("from") - F.col("start")).alias("first"), (F.col("to") - F.col("start")).alias("last"),
                     "shard")
-    taken = (pieces.join(_slots(sources, shards, seed),
+    # A few sources unfold into as many slots as the mix has blocks, which Spark's estimates don't see.
+    taken = (pieces.join(_slots(sources, shards, seed).hint("merge"),
                          F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("index")))
              .withColumn("to", F.least("to", block + F.col("take"))).where(F.col("from") < F.col("to"))
              .groupBy("_row").agg(F.array_sort(F.collect_list(span)).alias("spans")))
