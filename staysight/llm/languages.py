@@ -185,15 +185,17 @@ class Reader:
 
 
 def fit(rows: DataFrame, key: str, text: str, label: str, sample: int = 2000, vocabulary: int = 20_000) -> LanguageNetwork:
-    """Train on the ``vocabulary`` most frequent words of ``sample`` rows with text and label, drawn by a hash of ``key``.
+    """Train on the ``vocabulary`` most frequent words of about ``sample`` rows with text and label.
 
-    Languages weigh the same however many rows they have.  Only languages in
-    the sample are learned; without labelled rows there are none, and every
-    text is then of unknown language.
+    A row is drawn if a hash of its ``key`` is small enough for that number, so
+    the rows never meet in one place.  Languages weigh the same however many
+    rows they have.  Only languages in the sample are learned; without labelled
+    rows there are none, and every text is then of unknown language.
     """
-    drawn = (rows.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-             .select(F.col(label).alias("label"), F.col(text).alias("text"), F.xxhash64(key).alias("draw"))
-             .orderBy("draw", F.xxhash64("text")).limit(sample))
+    labelled = rows.where(F.col(text).isNotNull() & F.col(label).isNotNull())
+    share = min(1.0, sample / max(labelled.count(), 1))
+    drawn = (labelled.where(F.pmod(F.xxhash64(key), F.lit(1 << 32)) < int(share * (1 << 32)))
+             .select(F.col(label).alias("label"), F.col(text).alias("text")))
     words = (drawn.select("label", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
              .groupBy("label", "word").count().orderBy(F.desc("count"), "label", "word").limit(vocabulary).collect())
     network = LanguageNetwork(sorted({w["label"] for w in words}))
@@ -216,4 +218,5 @@ def identify(text: Column, network: LanguageNetwork) -> Column:
         for texts in batches:
             yield pd.DataFrame(list(reader.read(texts)), columns=["lang", "score"])
 
-    return identified(text)
+    # Spark must not run the network once for each use of its result.
+    return identified.asNondeterministic()(text)

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Ids that a worker hands on at once.
+HANDED = 1 << 20
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -124,18 +126,25 @@ def cut_documents(rows: DataFrame, key: str, text: str, tokenizer: str, capacity
         fields.append(T.StructField("ids", T.ArrayType(T.IntegerType())))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(tokenizer)
+        encoder, out, held = _encoder(tokenizer), [], 0
         for batch in batches:
-            out = []
-            for name, value in zip(batch[key], batch[text]):
+            for name, value in zip(batch[key].astype(object), batch[text]):
                 ids = np.array([*encoder.encode(value or ""), end], dtype="<u4")
                 for start in range(0, len(ids), capacity):
                     part = ids[start:start + capacity]
                     piece = (name, start, len(part), zlib.crc32(part.tobytes()), len(ids))
                     out.append((*piece, part.astype("i4")) if keep_ids else piece)
-            result = pd.DataFrame(out, columns=[f.name for f in fields])
-            result[key] = result[key].astype(batch[key].dtype)
-            yield result
+                held += len(ids)
+                if held >= HANDED:
+                    yield table(out, batch[key].dtype)
+                    out, held = [], 0
+            yield table(out, batch[key].dtype)
+            out, held = [], 0
+
+    def table(pieces: list[tuple], kind: np.dtype) -> pd.DataFrame:
+        result = pd.DataFrame(pieces, columns=[f.name for f in fields])
+        result[key] = result[key].astype(kind)
+        return result
 
     return rows.select(key, F.coalesce(text, F.lit("")).alias(text)).mapInPandas(cut, T.StructType(fields))
 
@@ -152,6 +161,9 @@ def pack_pieces(pieces: DataFrame, key: str, capacity: int) -> DataFrame:
                 ["length", key, "start", "ids_crc32"], ascending=[False, True, True, True], kind="stable")
             sequences, offsets = best_fit(rows["length"].tolist(), capacity)
             own = TaskContext.get().partitionId() << 32
-            yield rows.assign(sequence_id=np.array(sequences, dtype="int64") + own, offset=np.array(offsets, dtype="int64"))
+            rows = rows.assign(sequence_id=np.array(sequences, dtype="int64") + own, offset=np.array(offsets, dtype="int64"))
+            at_once = max(1, HANDED // capacity)
+            for at in range(0, len(rows), at_once):
+                yield rows.iloc[at:at + at_once]
 
     return pieces.repartition(F.xxhash64(key, "start", "ids_crc32")).mapInPandas(pack, schema)
