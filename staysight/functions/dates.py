@@ -99,7 +99,7 @@ def previous_start(s, e) -> Column:
 
 # Accepted request date text: four ASCII digits, '-', a month of one or two
 # digits, '-', and a day of one or two digits or a space and one digit.
-REQUEST_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}| [0-9])$"
+REQUEST_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}| [0-9])\z"
 
 
 def parse_request_date(col) -> Column:

@@ -21,7 +21,7 @@ from staysight.plans.requests import DAILY, MONTHLY, resolve_requests, valid
 from staysight.plans.windows import daily_activity, window_kpis, window_measures
 from staysight.session import run_folder
 from staysight.sources.tables import load_tables
-from staysight.sources.writers import replace_partitions
+from staysight.sources.writers import new_run, publish_run, replace_partitions
 from staysight.functions.numbers import peso_text
 
 
@@ -144,21 +144,21 @@ def dashboard_documents_monthly(spark: SparkSession, source: str, first="2023-01
     return stored.where(F.col("month").between(F.lit(_month(first)), F.lit(_month(last)))).select(*docs.columns)
 
 
-EXPORT_PARTS = ["Summary", "Occupancy", "Revenue", "Room Performance", "Visitors"]
-
-
 def request_log_exports(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
     """Export files asked for in the request log, written per request id.
 
     Excel requests get the five report datasets (``report_date`` = the
     request's day), pdf requests the report text; json and flagged requests
-    produce nothing.  Each dataset is partitioned by ``request_id`` with
-    dynamic partition overwrite, so a rerun replaces a request's output
-    without duplicating it.  Returns rows written per (request, part).
+    produce nothing.  Each run writes all datasets, partitioned by
+    ``request_id``, to a folder of its own and publishes it when it is
+    complete, so a rerun replaces every request's output and a run that
+    stops halfway changes nothing; ``published_run`` finds the current one.
+    Returns rows written per (request, part).
     """
     tables = load_tables(spark, source)
-    path = out_dir or run_folder(spark, "request-exports")
-    r = valid(resolve_requests(tables.report_request))
+    out_dir = out_dir or run_folder(spark, "request-exports")
+    run, path = new_run(out_dir)
+    r = valid(resolve_requests(tables.report_request).checkpoint())
     excel = r.where(F.col("output") == "excel")
     pdf = r.where(F.col("output") == "pdf")
     keys = ["request_id", "report_date"]
@@ -179,11 +179,12 @@ def request_log_exports(spark: SparkSession, source: str, out_dir: str | None =
     counts = []
     for part, df in parts.items():
         folder = f"{path}/{part.lower().replace(' ', '_')}"
-        replace_partitions(df, folder, "request_id")
+        df.write.partitionBy("request_id").parquet(folder)
         written = spark.read.schema(df.schema).parquet(folder).groupBy("request_id").agg(F.count(F.lit(1)).alias("rows"))
         owners = (pdf if part == "pdf" else excel).select("request_id")
         counts.append(owners.join(written, "request_id", "left").select(
             "request_id", F.lit(part).alias("part"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+    publish_run(spark, out_dir, run)
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

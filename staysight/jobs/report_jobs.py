@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staysight.functions.numbers import peso_text
 from staysight.operators import measures as M
 from staysight.operators import series as S
-from staysight.plans.documents import documents
+from staysight.plans.documents import DOCUMENT_TYPE, documents
 from staysight.plans.reports import highlight_rows, pdf_rows, summary_rows
 from staysight.plans.requests import MONTHLY, resolve_one, valid
 from staysight.plans.windows import one_window_measures
@@ -27,9 +27,6 @@ log = logging.getLogger(__name__)
 
 Q1_START, Q1_END = dt.date(2024, 1, 1), dt.date(2024, 3, 31)
 
-EXCEL_SHEETS = ["Summary", "Occupancy", "Revenue", "Room Performance", "Visitors"]
-
-
 def _d(x):
     return dt.date.fromisoformat(x) if isinstance(x, str) else x
 
@@ -128,17 +125,15 @@ def dashboard_json_export(spark: SparkSession, source: str, start="2024-02-10",
     """Answer one dashboard request and write its document as one JSON object.
 
     The request is validated first; an invalid request is reported in the log
-    and gives no row.  Otherwise the document is written to ``out_dir`` (a
+    and gives no row, and no table is read for it.  Otherwise the document is written to ``out_dir`` (a
     new folder under the checkpoint folder when not given) and returned.
     """
     resolved = resolve_one(spark, start, end, view_mode, export_format, _d(as_of))
-    first = resolved.select("error").first()
-    tables = load_tables(spark, source)
-    if first["error"] is not None:
-        log.warning("dashboard request rejected: %s", first["error"])
-    doc = documents(tables, valid(resolved), keys=["request_id"]).drop("request_id")
-    if first["error"] is not None:
-        return doc
+    error = resolved.select("error").first()["error"]
+    if error is not None:
+        log.warning("dashboard request rejected: %s", error)
+        return spark.createDataFrame([], DOCUMENT_TYPE)
+    doc = documents(load_tables(spark, source), valid(resolved), keys=["request_id"]).drop("request_id")
     path = out_dir or run_folder(spark, "dashboard-json")
     write_json(doc, path)
     return spark.read.schema(doc.schema).json(path)

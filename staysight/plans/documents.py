@@ -32,12 +32,13 @@ REVENUE_TYPE = "array<struct<date:string,revenue:double>>"
 ROOM_TYPES_TYPE = "array<struct<roomType:string,bookingFrequency:bigint,avgStayDuration:double>>"
 VISITORS_TYPE = "array<struct<name:string,visitors:bigint>>"
 
-DOCUMENT_FIELDS = [
-    "totalBookings", "totalBookingsChange", "totalBookingsPeriod",
-    "totalRevenue", "totalRevenueChange", "totalRevenuePeriod",
-    "occupancyData", "revenueData", "roomTypePerformance", "visitorData", "visitorTrending",
-    "availableSpaces", "availableSpacesChange", "totalGuests", "totalGuestsChange",
-]
+#: Columns of a document, without the keys of its window.
+DOCUMENT_TYPE = (
+    "totalBookings bigint, totalBookingsChange double, totalBookingsPeriod string, "
+    "totalRevenue double, totalRevenueChange double, totalRevenuePeriod string, "
+    f"occupancyData {OCCUPANCY_TYPE}, revenueData {REVENUE_TYPE}, roomTypePerformance {ROOM_TYPES_TYPE}, "
+    f"visitorData {VISITORS_TYPE}, visitorTrending double, "
+    "availableSpaces bigint, availableSpacesChange double, totalGuests bigint, totalGuestsChange double")
 
 GRAIN_OF_VIEW = {MONTHLY: MONTH, "daily": DAY}
 

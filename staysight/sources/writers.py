@@ -6,7 +6,10 @@ same run date, request or month replaces that partition and keeps the others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_json(df: DataFrame, path: str) -> None:
@@ -42,3 +45,21 @@ def replace_partitions(df: DataFrame, base: str, column: str, fmt: str = "parque
         writer.option("ignoreNullFields", "false").json(base)
     else:
         writer.format(fmt).save(base)
+
+
+def new_run(base: str) -> tuple[str, str]:
+    """Id and folder of a new run of a job that writes all its datasets anew; see :func:`publish_run`."""
+    run = uuid.uuid4().hex[:12]
+    return run, f"{base.rstrip('/')}/run-{run}"
+
+
+def publish_run(spark: SparkSession, base: str, run: str) -> None:
+    """Make a completely written run the current one.  Earlier runs stay on disk until their owner removes them."""
+    (spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("published_at"))
+     .coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}/published"))
+
+
+def published_run(spark: SparkSession, base: str) -> str:
+    """Folder of the run that was published last."""
+    base = base.rstrip("/")
+    return f"{base}/run-{spark.read.parquet(f'{base}/published').agg(F.max_by('run', 'published_at')).first()[0]}"

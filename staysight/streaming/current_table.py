@@ -1,17 +1,16 @@
 """A persistent current table keyed by id, merged batch by batch.
 
-Rows are stored as Parquet, partitioned into a fixed number of hash buckets
-of the key.  Merging a batch rewrites only the buckets the batch touches:
-their stored rows and the batch rows are reduced to the latest version per
-key (``max(struct(version, ...))``), materialised with a reliable checkpoint
-(the stored files are read and replaced in the same job) and written back
-with dynamic partition overwrite.
-
-The merge is idempotent — a row never replaces a stored row with a later
-version, and equal versions are identical rows — so replaying a batch after
-a failure, applying batches out of order or receiving late rows leaves the
-same table.  Derived tables (per-bucket aggregates) are recomputed from the
-merged buckets, so they are idempotent too.
+Batches are appended as Parquet, partitioned into a fixed number of hash
+buckets of the key, and readers reduce the rows of a key to its latest version
+(``max(struct(version, ...))``).  A batch writes no more than its own rows and
+never replaces stored files, so a job that stops halfway loses nothing.
+``compact_to`` writes the current rows to a new table when the log has grown.
+
+Merging is idempotent: a row never hides a stored row with a later version,
+and equal versions are identical rows, so replaying a batch after a failure,
+applying batches out of order or receiving late rows gives the same table.
+Derived tables (per-bucket aggregates) are recomputed from the buckets that a
+batch touches, so they are idempotent too.
 """
 
 from __future__ import annotations
@@ -51,9 +50,9 @@ class CurrentTable:
 
     def read(self) -> DataFrame:
         """The current table (empty with its schema before the first merge)."""
-        return self.read_buckets(None).drop(BUCKET)
+        return self._latest(self._log(None))
 
-    def read_buckets(self, buckets: Sequence[int] | None) -> DataFrame:
+    def _log(self, buckets: Sequence[int] | None) -> DataFrame:
         try:
             df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         except Exception as err:  # the folder does not exist before the first merge
@@ -73,26 +72,30 @@ class CurrentTable:
         return latest_versions(df.select(*cols), self.key, cols, self.version)
 
     def merge(self, batch: DataFrame,
-              derived: Sequence[Callable[[DataFrame, Sequence[int]], None]] = ()) -> DataFrame:
-        """Merge ``batch`` and return the merged rows of the touched buckets.
+              derived: Sequence[Callable[[DataFrame, Sequence[int]], None]] = ()) -> None:
+        """Add ``batch`` to the table.
 
-        Each callable in ``derived`` receives the merged rows (with their
-        ``bucket`` column) and the touched bucket numbers, to rewrite
-        per-bucket tables derived from them.
+        Each callable in ``derived`` receives the current rows of the touched
+        buckets (with their ``bucket`` column) and the bucket numbers, to
+        rewrite per-bucket tables derived from them.
         """
-        cols = [f.name for f in self.schema.fields]
-        incoming = self._latest(batch.select(*cols)).withColumn(BUCKET, bucket_of(self.key, self.buckets))
+        incoming = self._bucketed(self._latest(batch))
+        incoming.write.mode("append").partitionBy(BUCKET).parquet(self.path)
+        if not derived:
+            return
         touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-        if not touched:
-            return incoming
-        stored = self.read_buckets(touched)
-        merged = self._latest(stored.drop(BUCKET).unionByName(incoming.drop(BUCKET)))
-        merged = merged.withColumn(BUCKET, bucket_of(self.key, self.buckets)).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-        for rewrite in derived:
-            rewrite(merged, touched)
-        return merged
+        if touched:
+            merged = self._bucketed(self._latest(self._log(touched)))
+            for rewrite in derived:
+                rewrite(merged, touched)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, bucket_of(self.key, self.buckets))
+
+    def compact_to(self, path: str) -> CurrentTable:
+        """Write the current rows, without superseded versions, as a new table at ``path`` and return it."""
+        self._bucketed(self.read()).write.partitionBy(BUCKET).parquet(path)
+        return CurrentTable(self.spark, path, self.schema, self.key, self.version, self.buckets)
 
 
 def rewrite_bucket_table(df: DataFrame, path: str, touched: Sequence[int]) -> None:

@@ -1,8 +1,7 @@
 """Structured Streaming sources and runners for the change feeds.
 
 A feed is a folder of Parquet files (or a single file) read with its
-declared schema, one file per trigger so that files are taken in arrival
-order.  Each micro-batch is handed to a ``foreachBatch`` function that
+declared schema; each run takes all files that are new.  Each micro-batch is handed to a ``foreachBatch`` function that
 merges it into keyed current tables; the query's checkpoint records which
 files were committed, and the merges are idempotent, so a restart replays
 at most the last uncommitted batch without double counting.
@@ -23,9 +22,9 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def read_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A streaming DataFrame over the Parquet files of ``path`` (a folder or one file)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
     if _is_file(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
