@@ -1,13 +1,15 @@
 """Delete passages that occur earlier in the corpus, by whole lines.
 
-A passage is the shortest run of lines from some line on that has ``words``
-words.  Of the line hashes in each passage the smallest is selected: equal
-passages select the same one, so whatever repeats shares a fingerprint, and
-only passages around fingerprints that occur at several places go on.  From
-there a match is extended both ways, a line at a time, as long as the passage
-around it has an earlier equal; overlapping repeats grow into one run, and the
-lines of the run go.  Each passage is compared with its first occurrence only,
-so the work grows with the text however often a line is repeated.
+A passage is a shortest run of lines with ``words`` words, from some line on or
+up to some line.  Of the line hashes in each passage the smallest is selected:
+equal passages select the same one, so whatever repeats shares a fingerprint,
+and only passages around fingerprints that occur at several places go on.  From
+there a match is extended both ways, a line at a time: down by the passages
+that begin, up by those that end at the next line, as long as these have an
+earlier equal.  Together they cover a repeated run to its first and last line,
+and the lines of the run go.  Each passage is compared with its first
+occurrence only, so the work grows with the text however often a line is
+repeated.
 """
 
 from __future__ import annotations
@@ -23,17 +25,25 @@ WORDS = 50
 
 
 def _passages(lines: DataFrame, words: int) -> DataFrame:
-    """The passage from each line on: its last line ``end``, selected ``mark`` and its place, and ``content`` hash."""
+    """All passages: first line ``at``, last line ``end``, selected ``mark`` and its place, and ``content`` hash."""
     own = Window.partitionBy("key", "digest")
     earlier = own.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    reach = own.orderBy("before").rangeBetween(0, words - 1)
-    return (lines.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-            .select("key", "digest", "at", F.max("at").over(reach).alias("end"), F.sum("words").over(reach).alias("words"),
-                    F.min(F.struct("line", "at")).over(reach).alias("least"),
-                    F.xxhash64(F.collect_list("line").over(reach)).alias("content"))
-            .where(F.col("words") >= words)
-            .select("key", "digest", "at", "end", F.col("least.line").alias("mark"), F.col("least.at").alias("mark_at"),
-                    "content"))
+    down = own.orderBy("before").rangeBetween(0, words - 1)
+    up = own.orderBy("through").rangeBetween(1 - words, 0)
+
+    def passage(over) -> Column:
+        return F.struct(F.min("at").over(over).alias("at"), F.max("at").over(over).alias("end"),
+                        F.sum("words").over(over).alias("words"), F.min(F.struct("line", "at")).over(over).alias("least"),
+                        F.xxhash64(F.collect_list("line").over(over)).alias("content"))
+
+    found = (lines.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+             .withColumn("through", F.col("before") + F.col("words"))
+             .select("key", "digest", F.col("words").alias("own"), passage(down).alias("down"), passage(up).alias("up")))
+    # A passage that is short of words without its last line is also the one from its first line on.
+    both = F.array("down", F.when(F.col("up.words") - F.col("own") >= words, F.col("up")))
+    return (found.select("key", "digest", F.explode(F.filter(both, lambda p: p["words"] >= words)).alias("p"))
+            .select("key", "digest", "p.at", "p.end", F.col("p.least.line").alias("mark"),
+                    F.col("p.least.at").alias("mark_at"), "p.content"))
 
 
 def repeated_runs(rows: DataFrame, key: str, text: str, words: int = WORDS) -> DataFrame:

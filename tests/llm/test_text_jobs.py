@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import corpus_pipeline
-from staysight.llm import jobs
+from staysight.llm import jobs, line_dedup
 
 JOBS = [jobs.find_secrets, jobs.count_document_tokens, jobs.link_near_duplicates, jobs.mix_documents,
         jobs.identify_languages, jobs.fingerprint_documents, jobs.shard_documents, jobs.mark_equal_documents,
@@ -136,14 +136,13 @@ def test_repeated_passages_match_a_scan_in_order(spark, corpus, rows):
         lines = text.split("\n")
         full = [(i, line.strip(" \t\r\x0b\x0c"), len(line.split())) for i, line in enumerate(lines) if line.split()]
         gone = set()
-        for i in range(len(full)):
-            total, j = 0, i
-            while j < len(full) and total < 50:
-                total, j = total + full[j][2], j + 1
-            if total >= 50:
-                seen = first.setdefault(tuple(x[1] for x in full[i:j]), (key, full[j - 1][0]))
-                if seen[0] != key or full[i][0] > seen[1]:
-                    gone.update(range(full[i][0], full[j - 1][0] + 1))
+        runs = [(i, j) for i in range(len(full)) for j in range(i + 1, len(full) + 1)
+                if sum(x[2] for x in full[i:j]) >= 50 and (
+                    sum(x[2] for x in full[i:j - 1]) < 50 or sum(x[2] for x in full[i + 1:j]) < 50)]
+        for i, j in sorted(runs):
+            seen = first.setdefault(tuple(x[1] for x in full[i:j]), (key, full[j - 1][0]))
+            if seen[0] != key or full[i][0] > seen[1]:
+                gone.update(range(full[i][0], full[j - 1][0] + 1))
         expected[key] = "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)
     found = jobs.drop_repeated_lines(spark, corpus).collect()
     assert len(found) == len(rows)
@@ -152,6 +151,15 @@ def test_repeated_passages_match_a_scan_in_order(spark, corpus, rows):
     assert {k for k, v in expected.items() if not v[0]} == {r.doc_id for r in found if r.text == "" and r.dropped_lines}
 
 
+def test_repeated_run_goes_to_its_last_line(spark):
+    # Made up for the test: the run's last line alone is too short to begin a passage of its own.
+    run = [" ".join(f"{name}{i}" for i in range(n)) for name, n in (("one", 45), ("two", 10), ("three", 20))]
+    docs = spark.createDataFrame([(1, "\n".join(["before", *run, "after"])), (2, "\n".join(["above", *run, "below"])),
+                                  (3, "\n".join(["other", *run[1:], "end"]))], "id long, body string")
+    found = {r.id: (r.body, r.cut) for r in line_dedup.drop_repeated_lines(docs, "id", "body", "cut").collect()}
+    assert found[1][1] == 0 and found[2] == ("above\nbelow", 3) and found[3][1] == 0
+
+
 def test_pipeline_keeps_clean_documents_once(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
