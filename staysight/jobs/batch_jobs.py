@@ -6,19 +6,20 @@ Spans of months are given as ``'yyyy-MM'`` text, spans of days as dates.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysight.functions.dates import as_date, month_label, day_label, stay_days
-from staysight.operators.bookings import ROOM_END, ROOM_START, ready_room_reservations
+from staysight.operators.bookings import ROOM_END, ROOM_START, all_bookings, ready_room_reservations
 from staysight.operators.measures import room_type_rows, visitor_rows
 from staysight.operators.series import DAY, MONTH, explode_spine, spine
 from staysight.plans.documents import documents
 from staysight.plans.reports import pdf_rows, summary_rows
 from staysight.plans.requests import DAILY, MONTHLY, resolve_requests, valid
-from staysight.plans.windows import daily_activity, window_kpis, window_measures
+from staysight.plans.windows import window_kpis, window_measures
 from staysight.session import run_folder
 from staysight.sources.tables import load_tables
 from staysight.sources.writers import new_run, publish_run, replace_partitions
@@ -40,6 +41,12 @@ def month_windows(spark: SparkSession, first, last) -> DataFrame:
                          F.last_day("month").alias("window_end"))
 
 
+def span_with_previous(first, last) -> tuple[dt.date, dt.date]:
+    """Dates around the months from ``first`` to ``last`` and the equally long periods before them."""
+    end = _month(last)
+    return _month(first) - dt.timedelta(days=31), end.replace(day=calendar.monthrange(end.year, end.month)[1])
+
+
 def request_log_windows(spark: SparkSession, source: str) -> DataFrame:
     """Every logged request validated and resolved; bad requests are flagged, not dropped."""
     return resolve_requests(load_tables(spark, source).report_request)
@@ -85,7 +92,7 @@ def request_log_documents(spark: SparkSession, source: str) -> DataFrame:
 def kpi_monthly_history(spark: SparkSession, source: str, first="2022-01", last="2025-12") -> DataFrame:
     """The monthly KPI row of every calendar month of a span."""
     tables = load_tables(spark, source)
-    return window_kpis(tables, month_windows(spark, first, last), keep=["month"])
+    return window_kpis(tables, month_windows(spark, first, last), keep=["month"], span=span_with_previous(first, last))
 
 
 def kpi_daily_history(spark: SparkSession, source: str, first=dt.date(2024, 1, 1),
@@ -94,7 +101,7 @@ def kpi_daily_history(spark: SparkSession, source: str, first=dt.date(2024, 1, 1
     tables = load_tables(spark, source)
     days = spark.range(1).select(F.explode(spine(F.lit(first), F.lit(last), DAY)).alias("as_of"))
     w = days.select("as_of", F.date_sub("as_of", 6).alias("window_start"), F.col("as_of").alias("window_end"))
-    return window_kpis(tables, w, keep=["as_of"])
+    return window_kpis(tables, w, keep=["as_of"], span=(first - dt.timedelta(days=13), last))
 
 
 def room_type_performance_monthly(spark: SparkSession, source: str, first="2022-01",
@@ -118,9 +125,9 @@ def visitor_distribution_monthly(spark: SparkSession, source: str, first="2022-0
                                  last="2025-12") -> DataFrame:
     """Room guests and venue visitors of every calendar month of a span, zeros included."""
     tables = load_tables(spark, source)
-    daily = daily_activity(tables)
-    monthly = daily.groupBy(F.trunc("day", "month").alias("month")).agg(
-        F.sum("booked_rooms").alias("booked_rooms"), F.sum("booked_venues").alias("booked_venues"))
+    bookings = all_bookings(tables, _month(first), span_with_previous(first, last)[1])
+    monthly = bookings.groupBy(F.trunc("start_date", "month").alias("month")).agg(
+        *[F.count_if(F.col("channel") == c).alias(f"booked_{c}s") for c in ("room", "venue")])
     months = month_windows(spark, first, last).select("month")
     j = months.join(monthly, "month", "left").select(
         "month", F.coalesce("booked_rooms", F.lit(0)).cast("bigint").alias("booked_rooms"),
@@ -137,7 +144,7 @@ def dashboard_documents_monthly(spark: SparkSession, source: str, first="2023-01
     others.  Returns the stored documents.
     """
     tables = load_tables(spark, source)
-    docs = documents(tables, month_windows(spark, first, last), keys=["month"])
+    docs = documents(tables, month_windows(spark, first, last), keys=["month"], span=span_with_previous(first, last))
     path = out_dir or run_folder(spark, "monthly-documents")
     replace_partitions(docs, path, "month", fmt="json")
     stored = spark.read.schema(docs.drop("month").schema.add("month", "date")).json(path)

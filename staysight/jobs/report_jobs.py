@@ -129,11 +129,12 @@ def dashboard_json_export(spark: SparkSession, source: str, start="2024-02-10",
     new folder under the checkpoint folder when not given) and returned.
     """
     resolved = resolve_one(spark, start, end, view_mode, export_format, _d(as_of))
-    error = resolved.select("error").first()["error"]
-    if error is not None:
-        log.warning("dashboard request rejected: %s", error)
+    request = resolved.first()
+    if request["error"] is not None:
+        log.warning("dashboard request rejected: %s", request["error"])
         return spark.createDataFrame([], DOCUMENT_TYPE)
-    doc = documents(load_tables(spark, source), valid(resolved), keys=["request_id"]).drop("request_id")
+    doc = documents(load_tables(spark, source), valid(resolved), keys=["request_id"],
+                    span=(request["prev_start"], request["window_end"])).drop("request_id")
     path = out_dir or run_folder(spark, "dashboard-json")
     write_json(doc, path)
     return spark.read.schema(doc.schema).json(path)

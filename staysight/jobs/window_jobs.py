@@ -132,8 +132,7 @@ def visitor_share(spark: SparkSession, source: str, s=Q1_START, e=Q1_END) -> Dat
 
 def visitor_trend(spark: SparkSession, source: str, s=Q1_START, e=Q1_END) -> DataFrame:
     """Change of all bookings of ``[s, e]`` against the preceding equal-length period."""
-    m = one_window_measures(load_tables(spark, source), _as_date(s), _as_date(e))
-    return m.select(*kpi_columns(m)).select(F.col("totalBookingsChange").alias("visitor_trend"))
+    return M.visitor_trend(load_tables(spark, source), _as_date(s), _as_date(e))
 
 
 def stay_buckets_daily(spark: SparkSession, source: str, s=dt.date(2024, 2, 1),

@@ -8,15 +8,18 @@ one row even for an empty window.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staysight.functions.dates import as_date, in_window, stay_days
-from staysight.functions.numbers import round_half_even
+from staysight.functions.numbers import round_half_even, rounded_change
 from staysight.operators.bookings import (
     ROOM_END,
     ROOM_START,
     active_guests,
+    all_bookings,
     is_ready,
     ready_rooms,
     room_bookings,
@@ -104,6 +107,14 @@ def visitor_share(tables, s, e) -> DataFrame:
     return with_visitor_share(visitor_distribution(tables, s, e))
 
 
+def visitor_trend(tables, s: dt.date, e: dt.date) -> DataFrame:
+    """One row: ``visitor_trend``, the change of all bookings against the equally long period before ``s``."""
+    before = s - dt.timedelta(days=(e - s).days + 1)
+    current = F.col("start_date") >= F.lit(s)
+    return all_bookings(tables, before, e).agg(F.count_if(current).alias("now"), F.count_if(~current).alias("then")).select(
+        rounded_change("now", "then").alias("visitor_trend"))
+
+
 def room_type_rows(bookings: DataFrame, tables) -> DataFrame:
     """Join room bookings to their room's type name; null or unknown types drop out.
 

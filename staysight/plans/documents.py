@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staysight.functions.dates import as_date, stay_days
+from staysight.functions.dates import as_date, in_window, stay_days
 from staysight.operators.bookings import ROOM_END, ROOM_START, ready_room_reservations
 from staysight.operators.measures import room_type_rows, stays
 from staysight.operators.series import DAY, MONTH, bucket_label, bucket_of, coverage, explode_spine
@@ -44,15 +44,18 @@ GRAIN_OF_VIEW = {MONTHLY: MONTH, "daily": DAY}
 
 
 def window_series(tables, windows: DataFrame, keys: Sequence[str], s: str = "window_start",
-                  e: str = "window_end") -> DataFrame:
-    """``keys, occupancyData, revenueData`` for every window, in bucket order."""
+                  e: str = "window_end", span=None) -> DataFrame:
+    """``keys, occupancyData, revenueData`` for every window, in bucket order.
+
+    ``span``, literal dates around all windows, reaches the scan of receipts.
+    """
+    receipts = tables.receipt.where(F.col("receipt_date").isNotNull() if span is None else in_window("receipt_date", *span))
     parts = []
     for view, grain in GRAIN_OF_VIEW.items():
         wg = windows.where(F.col("view") == F.lit(view)).select(*keys, F.col(s).alias("s"), F.col(e).alias("e"))
         bounds = wg.agg(F.min("s").alias("lo"), F.max("e").alias("hi"))
         occ = coverage(stays(tables), bounds, grain).select("bucket", F.col("n").alias("_occ"))
-        rec = (tables.receipt.where(F.col("receipt_date").isNotNull())
-               .crossJoin(F.broadcast(bounds))
+        rec = (receipts.crossJoin(F.broadcast(bounds))
                .where(as_date("receipt_date").between(bucket_of(F.col("lo"), grain),
                                                       F.last_day("hi") if grain == MONTH else F.col("hi"))))
         rev = rec.groupBy(bucket_of(as_date("receipt_date"), grain).alias("bucket")).agg(
@@ -105,6 +108,8 @@ def documents(tables, windows: DataFrame, keys: Sequence[str], span=None) -> Dat
     """``keys`` followed by the fifteen document fields, one row per window.
 
     ``windows`` holds ``keys``, ``view``, ``window_start`` and ``window_end``.
+    ``span`` may give literal dates around all windows and the periods before
+    them, which limits what is read.
     """
     m = window_measures(tables, windows, span=span)
     period = F.when(F.col("view") == F.lit(MONTHLY), F.lit("month")).otherwise(F.lit("week"))
@@ -112,7 +117,7 @@ def documents(tables, windows: DataFrame, keys: Sequence[str], span=None) -> Dat
         F.struct(F.lit("Room Guests").alias("name"), F.col("cur_booked_rooms").cast("bigint").alias("visitors")),
         F.struct(F.lit("Venue Visitors").alias("name"), F.col("cur_booked_venues").cast("bigint").alias("visitors")))
     kpi = m.select(*keys, *kpi_columns(m), period.alias("_period"), visitors.alias("visitorData"))
-    series = window_series(tables, windows, keys)
+    series = window_series(tables, windows, keys, span=span)
     types = window_room_types(tables, windows, keys)
     doc = kpi.join(series, list(keys), "left").join(types, list(keys), "left")
     return doc.select(

@@ -1,10 +1,12 @@
 """Batch jobs over many windows agree with the single-window reference statement."""
 
+import datetime as dt
 import os
 
 import pytest
 
 from staysight.jobs import batch_jobs as B
+from staysight.jobs import window_jobs as W
 from staysight.jobs.reference import reference_sql
 from tests.compare import duck, norm_rows
 
@@ -71,3 +73,11 @@ def test_documents_agree_with_dashboards(spark, small):
         assert dates == sorted(dates) and dates == [x["date"] for x in d["revenueData"]]
         names = [x["roomType"] for x in d["roomTypePerformance"]]
         assert names == sorted([n for n in names if n is not None]) + [n for n in names if n is None]
+
+
+def test_visitor_distribution_monthly_matches_single_months(spark, small):
+    found = {(r.month, r.name): r.visitors for r in B.visitor_distribution_monthly(spark, small).collect()}
+    assert len(found) == 96
+    for month, end in ((dt.date(2022, 1, 1), dt.date(2022, 1, 31)), (dt.date(2024, 2, 1), dt.date(2024, 2, 29))):
+        for r in W.visitor_distribution(spark, small, month, end).collect():
+            assert found[month, r.name] == r.visitors

@@ -32,3 +32,10 @@ def test_plan_size_does_not_depend_on_window_count(spark, data_dir):
     long = plan_text(B.kpi_monthly_history(spark, src, first="2022-01", last="2025-12"))
     assert short.count("Exchange") == long.count("Exchange")
     assert short.count("Scan parquet") == long.count("Scan parquet")
+
+
+def test_jobs_scan_only_the_tables_they_need(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    for df in (J.visitor_trend(spark, src), B.visitor_distribution_monthly(spark, src)):
+        plan = plan_text(df)
+        assert "receipt" not in plan and "guest_first_name" not in plan and "guest_details" not in plan
