@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staysight.llm.expressions import let
+
 #: Name, pattern and least length of the known kinds.  Of an assignment, the value counts.
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGN_VALUE = 6
@@ -28,21 +30,32 @@ HEX = r"[0-9a-f]{24,}"
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Candidate strings over one alphabet, reported where a window has ``bits`` of entropy or more."""
+    """Candidate strings made of ``pattern`` alone, reported where a window has ``bits`` of entropy or more.
+
+    Of what is reported, at least the share ``loose`` must lie outside of :data:`WORDLIKE` pieces.
+    """
 
     kind: str
     pattern: str
-    alphabet: str
     bits: float
+    loose: float = 0.0
 
 
-DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
-#: 20 characters have at most 4.3 bits.  Random hexadecimal digits have about 3.3, random letters and digits
-#: about 4.1, words run together about 3.5.
+ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-"
+#: Where candidates are looked for: runs of letters and digits, and runs that separators join.
+RUNS = (r"(?<![A-Za-z0-9])[A-Za-z0-9]{20,}", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9]*[+/_-])[A-Za-z0-9+/_-]{20,}")
+#: Parts of names and paths; random strings have few.
+WORDLIKE = r"[A-Z]?[a-z]{3,}|[A-Z]{4,}"
+#: The first class that fits a candidate counts.  The fewer characters an alphabet has, the less entropy 20 random ones
+#: reach; the bounds lie below nearly all random strings and above most words run together.
 CLASSES = (
-    CharacterClass("random_hex", r"(?<![A-Za-z0-9+/_-])[0-9A-F]{20,}(?![A-Za-z0-9+/_-])", DIGITS + "ABCDEF", 3.0),
-    CharacterClass("random_text", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{20,}",
-                   DIGITS + LOWER + LOWER.upper() + "+/_-", 3.9),
+    CharacterClass("random_hex", r"[0-9]+", 3.0),
+    CharacterClass("random_hex", r"[0-9a-f]+|[0-9A-F]+", 2.8),
+    CharacterClass("random_text", r"[a-z]+|[A-Z]+", 3.3),
+    CharacterClass("random_text", r"[a-z0-9]+|[A-Z0-9]+", 3.3),
+    CharacterClass("random_text", r"[A-Za-z0-9]+", 3.6, 0.2),
+    CharacterClass("random_text", r"(?=.*[a-z])(?=.*[A-Z]).+", 3.6, 0.4),
+    CharacterClass("random_text", r".+", 3.9, 0.3),
 )
 WINDOW = 20
 #: Strings with a match of one of these are no secrets: UUIDs, counting sequences, placeholders.
@@ -77,7 +90,7 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, keep) -> Column:
         F.array().cast(SPAN))
 
 
-def hot_windows(value: Column, alphabet: str, bits: float, window: int = WINDOW) -> Column:
+def hot_windows(value: Column, alphabet: str, bits: float | Column, window: int = WINDOW) -> Column:
     """First start and last end of the windows of ``value`` with ``bits`` of entropy or more.
 
     A struct (first, last); both are null if no window reaches it or ``value``
@@ -105,21 +118,32 @@ def hot_windows(value: Column, alphabet: str, bits: float, window: int = WINDOW)
     return F.aggregate(steps, start, step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
 
 
-def _random_spans(text: Column, of: CharacterClass, rank: int, allowed: tuple[str, ...]) -> Column:
+def _random_spans(text: Column, run: str, allowed: tuple[str, ...]) -> Column:
     def keep(value: Column) -> Column:
         fine = F.lit(False)
         for pattern in allowed:
             fine = fine | value.rlike(pattern)
         return ~fine
 
+    def of_class(value: Column) -> Column:
+        """Rank, kind, bits and loose share of the first class that fits."""
+        return F.coalesce(*[F.when(value.rlike(f"^(?:{c.pattern})$"), F.struct(
+            F.lit(3 + (c.kind != "random_hex")).alias("rank"), F.lit(c.kind).alias("kind"), F.lit(c.bits).alias("bits"),
+            F.lit(c.loose).alias("loose"))) for c in CLASSES])
+
     def narrowed(span: Column) -> Column:
         value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        return F.transform(F.array(hot_windows(value, of.alphabet, of.bits)), lambda hot: F.struct(
-            (span["start"] + hot["first"]).alias("start"), span["rank"].alias("rank"), span["kind"].alias("kind"),
-            (span["start"] + hot["last"]).alias("end")))
+        return let(F.struct(value.alias("value"), of_class(value).alias("of")), lambda x: let(
+            hot_windows(x["value"], ALPHABET, x["of"]["bits"]), lambda hot: F.when(
+                _is_loose(F.substring(x["value"], hot["first"] + 1, hot["last"] - hot["first"]), x["of"]["loose"]),
+                F.struct((span["start"] + hot["first"]).alias("start"), x["of"]["rank"].alias("rank"),
+                         x["of"]["kind"].alias("kind"), (span["start"] + hot["last"]).alias("end")))))
+
+    return F.filter(F.transform(_spans(text, run, "", 0, keep), narrowed), lambda span: span.isNotNull())
+
 
-    found = F.flatten(F.transform(_spans(text, of.pattern, of.kind, rank, keep), narrowed))
-    return F.filter(found, lambda span: span["start"].isNotNull())
+def _is_loose(value: Column, share: Column) -> Column:
+    return F.length(F.regexp_replace(value, WORDLIKE, "")) >= share * F.length(value)
 
 
 def known_secrets(text: Column) -> Column:
@@ -138,7 +162,8 @@ def known_secrets(text: Column) -> Column:
 def random_strings(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """Spans of random-looking strings, in the form of :func:`known_secrets`."""
     text = F.coalesce(text, F.lit(""))
-    return F.array_sort(F.concat(*[_random_spans(text, c, 3 + i, allowed) for i, c in enumerate(CLASSES)]))
+    plain, joined = (_random_spans(text, run, allowed) for run in RUNS)
+    return let(joined, lambda wide: F.array_sort(F.concat(outside(plain, wide), wide)))
 
 
 def outside(spans: Column, known: Column) -> Column:

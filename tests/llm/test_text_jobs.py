@@ -2,14 +2,16 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from staysight.llm import jobs, line_dedup
+from staysight.llm import jobs, line_dedup, secrets
 
 JOBS = [jobs.find_secrets, jobs.count_document_tokens, jobs.link_near_duplicates, jobs.mix_documents,
         jobs.identify_languages, jobs.fingerprint_documents, jobs.shard_documents, jobs.mark_equal_documents,
@@ -35,6 +37,22 @@ def test_known_secrets_match_regular_expressions(spark, corpus, rows):
     assert "random_text" in next(r.spans for r in found if r.doc_id == 16)
 
 
+def test_random_keys_of_every_alphabet_are_found(spark):
+    # The keys are made up for the test.
+    draw, digits, lower = random.Random(5), "0123456789", "abcdefghijklmnopqrstuvwxyz"
+    alphabets = {"hex": digits + "abcdef", "HEX": digits + "ABCDEF", "letters": lower, "lower": lower + digits,
+                 "base32": lower.upper() + "234567", "mixed": lower + lower.upper(), "all": lower + lower.upper() + digits,
+                 "base64": lower + lower.upper() + digits + "+/"}
+    keys = [(name, size, "the key " + "".join(draw.choices(of, k=size)) + " is new")
+            for name, of in alphabets.items() for size in (20, 32) for _ in range(100)]
+    plain = [("plain", 0, x) for x in ("src/main/python/some_module_name/test_values.py", "TransformWithStateExecutor",
+                                       "6f1c2d3e-90ab-4cde-8f01-23456789abcd", "AbstractUserAccountRepository")]
+    found = (spark.createDataFrame(keys + plain, "name string, size int, text string").repartition(4)
+             .select("name", "size", F.size(secrets.random_strings(F.col("text"))).alias("n")).collect())
+    hits = Counter((r.name, r.size) for r in found if r.n)
+    assert {k: n for k, n in hits.items() if n < 90} == {} and set(hits) == {(a, n) for a in alphabets for n in (20, 32)}
+
+
 def test_token_counts_match_the_library(spark, corpus, rows):
     from sentencepiece import SentencePieceProcessor
     model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
