@@ -116,6 +116,6 @@ def pack_documents(spark: SparkSession, folder: str, capacity: int = 2048) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the passages that occur in an earlier one, and the number of lines cut."""
+    """Every document without the passages that occur in an earlier one, and the number of lines and sentences cut."""
     return line_dedup.drop_repeated_lines(documents(spark, folder).select("doc_id", "text"), "doc_id", "text",
                                           "dropped_lines")

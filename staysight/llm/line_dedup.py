@@ -1,5 +1,7 @@
-"""Delete passages that occur earlier in the corpus, by whole lines.
+"""Delete passages that occur earlier in the corpus, by whole lines and sentences.
 
+A line here ends at a line feed or at the end of a sentence, so a passage is
+also found within a longer line or between other line feeds.
 A passage is a shortest run of lines with ``words`` words, from some line on or
 up to some line.  Of the line hashes in each passage the smallest is selected:
 equal passages select the same one, so whatever repeats shares a fingerprint,
@@ -22,6 +24,8 @@ from staysight.session import checkpoint_root
 
 #: Words that a repeated passage has at least.
 WORDS = 50
+#: Where a line ends; the white space that ends it is its last character.
+LINE_END = r"(?<=\n)|(?<=[.!?]\s)"
 
 
 def _passages(lines: DataFrame, words: int) -> DataFrame:
@@ -50,9 +54,9 @@ def repeated_runs(rows: DataFrame, key: str, text: str, words: int = WORDS) -> D
     """Lines to delete: ``key``, ``digest`` of the text, and ``runs``, sorted (at, end) line numbers from 0."""
     checkpoint_root(rows.sparkSession)
     lines = (rows.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"),
-                         F.posexplode(F.split(text, "\n", -1)).alias("at", "line"))
+                         F.posexplode(F.split(text, LINE_END, -1)).alias("at", "line"))
              .select("key", "digest", "at", count_words(F.col("line")).alias("words"),
-                     F.xxhash64(F.trim("line", F.lit(" \t\r\x0b\x0c"))).alias("line"))
+                     F.xxhash64(F.trim("line", F.lit(" \t\r\n\x0b\x0c"))).alias("line"))
              .where("words > 0").distinct())
     passages = _passages(lines, words).checkpoint()
     place = F.struct(F.col("key").isNull().alias("missing"), "key", "digest", F.col("mark_at").alias("at"))
@@ -67,17 +71,35 @@ def repeated_runs(rows: DataFrame, key: str, text: str, words: int = WORDS) -> D
 
 
 def _without(lines: Column, runs: Column) -> Column:
-    """The lines outside the runs; both bounds of the runs ascend."""
+    """Struct of the ``text`` outside the runs and the number of lines ``dropped``; both bounds of the runs ascend.
+
+    Where the end of a line feed's line is cut, what is left of it still ends there.
+    """
     def gap(i: Column) -> Column:
         after = F.coalesce(F.get(runs, i - 1)["end"] + 1, F.lit(0))
-        until = F.coalesce(F.get(runs, i)["at"], F.size(lines))
-        return F.slice(lines, after + 1, F.greatest(until - after, F.lit(0)))
+        return F.struct(after.alias("after"), F.coalesce(F.get(runs, i)["at"], F.size(lines)).alias("until"))
+
+    def piece(g: Column) -> Column:
+        return F.struct(F.array_join(F.slice(lines, g["after"] + 1, g["until"] - g["after"]), "").alias("text"),
+                        F.coalesce(F.get(lines, g["after"] - 1).endswith("\n"), F.lit(False)).alias("broken"),
+                        (g["until"] == F.size(lines)).alias("last"), (g["until"] - g["after"]).alias("n"))
+
+    def joined(pieces: Column) -> Column:
+        def ended(p: Column, i: Column) -> Column:
+            following, short = F.get(pieces, i + 1), F.substring(p["text"], F.lit(1), F.length(p["text"]) - 1)
+            return (F.when(p["last"], p["text"]).when(following.isNull(), short)
+                    .when(following["broken"], F.concat(short, F.lit("\n"))).otherwise(p["text"]))
+
+        kept = F.aggregate(pieces, F.lit(0), lambda n, p: n + p["n"])
+        return F.struct(F.array_join(F.transform(pieces, ended), "").alias("text"),
+                        (F.size(lines) - kept).cast("long").alias("dropped"))
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(runs)), gap))
+    gaps = F.filter(F.transform(F.sequence(F.lit(0), F.size(runs)), gap), lambda g: g["until"] > g["after"])
+    return let(F.transform(gaps, piece), joined)
 
 
 def drop_repeated_lines(rows: DataFrame, key: str, text: str, dropped: str, words: int = WORDS) -> DataFrame:
-    """The rows with repeated passages cut out of ``text``, and the number of lines cut as ``dropped``.
+    """The rows with repeated passages cut out of ``text``, and the number of lines and sentences cut as ``dropped``.
 
     The first occurrence by ``key`` stays, null keys last, and within a text
     the upper one.  Lines are equal up to white space around them; lines
@@ -89,8 +111,7 @@ def drop_repeated_lines(rows: DataFrame, key: str, text: str, dropped: str, word
     packed = rows.select(F.struct("*").alias("row"))
     found = packed.join(runs, F.col(f"row.{key}").eqNullSafe(F.col("_key"))
                         & (F.xxhash64(f"row.{text}") == F.col("_digest")), "left")
-    cut = let(F.split(f"row.{text}", "\n", -1), lambda lines: let(_without(lines, F.col("runs")), lambda kept: F.struct(
-        F.array_join(kept, "\n").alias("text"), (F.size(lines) - F.size(kept)).cast("long").alias("dropped"))))
+    cut = let(F.split(f"row.{text}", LINE_END, -1), lambda lines: _without(lines, F.col("runs")))
     found = found.select("row", F.when(F.col("runs").isNotNull(), cut).alias("cut"))
     return found.select(*[F.coalesce("cut.text", f"row.{c}").alias(c) if c == text else F.col(f"row.{c}")
                           for c in rows.columns], F.coalesce("cut.dropped", F.lit(0)).cast("long").alias(dropped))

@@ -178,6 +178,19 @@ def test_repeated_run_goes_to_its_last_line(spark):
     assert found[1][1] == 0 and found[2] == ("above\nbelow", 3) and found[3][1] == 0
 
 
+def test_repeated_passage_within_other_lines_goes(spark):
+    # Made up for the test: the same sentences inside longer lines, and with other line feeds between them.
+    said = [" ".join(f"{name}{i}" for i in range(20)) + "." for name in ("one", "two", "three")]
+    docs = spark.createDataFrame([
+        (1, "It begins. " + " ".join(said) + " It ends."), (2, "Before. " + " ".join(said) + " After that.\nLast"),
+        (3, "Above. " + "\n".join(said) + "\nBelow"), (4, "Only this. " + " ".join(said)),
+        (5, "Changed. " + " ".join(said[:2]) + " Other words.")], "id long, body string")
+    found = {r.id: (r.body, r.cut) for r in line_dedup.drop_repeated_lines(docs, "id", "body", "cut").collect()}
+    assert found[1][1] == found[5][1] == 0 and found[5][0].startswith("Changed. one0")
+    assert found[2] == ("Before. After that.\nLast", 3)
+    assert found[3] == ("Above.\nBelow", 3) and found[4] == ("Only this.", 3)
+
+
 def test_pipeline_keeps_clean_documents_once(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
