@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -185,7 +185,9 @@ class Reader:
 
 
 def fit(rows: DataFrame, key: str, text: str, label: str, sample: int = 2000, vocabulary: int = 20_000) -> LanguageNetwork:
-    """Train on the ``vocabulary`` most frequent words of about ``sample`` rows with text and label.
+    """Train on each language's ``vocabulary`` most frequent words in about ``sample`` rows with text and label.
+
+    Words longer than :data:`SPAN` bytes count by their parts, as they are read.
 
     A row is drawn if a hash of its ``key`` is small enough for that number, so
     the rows never meet in one place.  Languages weigh the same however many
@@ -197,12 +199,17 @@ def fit(rows: DataFrame, key: str, text: str, label: str, sample: int = 2000, vo
     drawn = (labelled.where(F.pmod(F.xxhash64(key), F.lit(1 << 32)) < int(share * (1 << 32)))
              .select(F.col(label).alias("label"), F.col(text).alias("text")))
     words = (drawn.select("label", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
-             .groupBy("label", "word").count().orderBy(F.desc("count"), "label", "word").limit(vocabulary).collect())
+             .select("label", F.col("word").cast("binary").alias("word")))
+    parts = words.select("label", F.explode(F.transform(
+        F.sequence(F.lit(1), F.octet_length("word"), F.lit(SPAN)),
+        lambda at: F.substring("word", at, F.lit(SPAN)))).alias("word")).groupBy("label", "word").count()
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("count"), "word"))
+    words = parts.withColumn("place", place).where(F.col("place") <= vocabulary).orderBy("label", "place").collect()
     network = LanguageNetwork(sorted({w["label"] for w in words}))
     if words:
         answers = np.array([network.languages.index(w["label"]) for w in words])
         counts = np.array([w["count"] for w in words], dtype="f8")
-        network.train([w["word"].encode("utf-8", "replace")[:SPAN] for w in words], answers,
+        network.train([bytes(w["word"]) for w in words], answers,
                       counts / np.bincount(answers, counts)[answers])
     return network
 

@@ -41,3 +41,14 @@ def test_accuracy_on_new_texts(spark):
     found = rows.where("id >= 120").select("lang", languages.identify(rows["text"], network).alias("found")).collect()
     assert sum(r.lang == r.found.lang for r in found) >= 0.95 * len(found)
     assert all(0 <= r.found.score <= 1 for r in found)
+
+
+def test_rare_languages_and_ends_of_long_words_are_learned(spark):
+    # Made up for the test: one language has most rows, two write without spaces and begin alike.
+    often = [(i, " ".join(f"the{chr(97 + k)}" for k in range(20)), "often") for i in range(60)]
+    long = [(100 + i, "m" * languages.SPAN + end * 40, lang) for i in range(3) for lang, end in (("x", "xy"), ("z", "zw"))]
+    rows = spark.createDataFrame(often + long, "id long, text string, lang string")
+    network = languages.fit(rows, "id", "text", "lang", vocabulary=20)
+    assert network.languages == ["often", "x", "z"]
+    found = rows.select("lang", languages.identify(rows["text"], network).alias("found")).collect()
+    assert all(r.lang == r.found.lang for r in found)
