@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysight.llm import (exact_dedup, fingerprints, languages, line_dedup, mixing, packing, secrets, sharding, simhash,
-                           token_counts)
+from staysight.llm import (exact_dedup, fingerprints, languages, line_dedup, mixing, packing, pieces, secrets, sharding,
+                           simhash, token_counts)
 from staysight.llm.expressions import words
 from staysight.llm.numbering import with_next
 
@@ -119,3 +119,12 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that occur in an earlier one, and the number of lines and sentences cut."""
     return line_dedup.drop_repeated_lines(documents(spark, folder).select("doc_id", "text"), "doc_id", "text",
                                           "dropped_lines")
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's ids, and digest of the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    ids = documents(spark, folder).select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                      F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))

@@ -102,7 +102,7 @@ def mix(rows: DataFrame, key: str, source: str, size: str, share: float = 1.5, m
     """
     named = rows.select(F.col(key).alias("key"), F.col(source).alias("source"),
                         F.coalesce(size, F.lit(0)).cast("long").alias("size"))
-    placed = running_total(named, "source", ["key", "size"], "size", "start").checkpoint()
+    placed = running_total(named, "source", ["key", "size"], "size", "start", "_row").checkpoint()
     sources = targets(placed.groupBy("source").agg(F.sum("size").alias("source_size")), "source", "source_size", share,
                       most, weights).checkpoint()
     end, block = F.col("start") + F.col("size"), F.col("block") * BLOCK

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staysight.llm.expressions import unpacked
 from staysight.session import checkpoint_root
 
 #: Distinct keys that are sorted together to find next rows.
@@ -19,11 +20,24 @@ STRETCH = 1024
 
 
 def _placed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows in order with a unique ascending ``_row`` and its range ``_part``, written so that they never change."""
+    """The rows in order as ``row``, each with a unique ascending ``id`` and its range ``part``, written so that they never change."""
     checkpoint_root(rows.sparkSession)
-    return (rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-            .withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-            .withColumn("_part", F.shiftright("_row", 33)))
+    fields = [F.col("row")[k] for k in keys]
+    return (rows.select(F.struct("*").alias("row")).repartitionByRange(*fields).sortWithinPartitions(*fields)
+            .withColumn("id", F.monotonically_increasing_id()).checkpoint()
+            .withColumn("part", F.shiftright("id", 33)))
+
+
+def _named(groups: Sequence[str]) -> list[Column]:
+    return [F.col("row")[g].alias(f"g{i}") for i, g in enumerate(groups)]
+
+
+def _same(groups: Sequence[str]) -> Column:
+    """Condition that a row belongs to a range and group of the table of ranges."""
+    same = F.col("part") == F.col("p")
+    for i, g in enumerate(groups):
+        same = same & F.col("row")[g].eqNullSafe(F.col(f"g{i}"))
+    return same
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], position: str) -> DataFrame:
@@ -33,32 +47,26 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], po
     positions in no particular sequence.  Pass narrow rows: they are written
     to the checkpoint folder once, so that a lost executor cannot renumber them.
     """
-    placed = _placed(rows, [*groups, *order])
-    parts = placed.groupBy("_part", *groups).agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
-    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select(F.col("_part").alias("_p"), *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
-                         (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
-    same = F.col("_part") == F.col("_p")
-    for i, g in enumerate(groups):
-        same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))
-    return (placed.join(parts, same)
-            .select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(position)))
+    placed, names = _placed(rows, [*groups, *order]), [f"g{i}" for i in range(len(groups))]
+    parts = placed.groupBy(F.col("part").alias("p"), *_named(groups)).agg(F.min("id").alias("first"), F.count("*").alias("rows"))
+    before = Window.partitionBy(*names).orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("p", *names, (F.coalesce(F.sum("rows").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return placed.join(parts, _same(groups)).select(
+        *unpacked("row", rows.columns, {position: F.col("id") + F.col("shift")}))
 
 
-def running_total(rows: DataFrame, group: str, order: Sequence[str], size: str, before: str) -> DataFrame:
-    """Add ``before``, the sum of ``size`` over the earlier rows of the group, and a unique ``_row``.
+def running_total(rows: DataFrame, group: str, order: Sequence[str], size: str, before: str, row: str) -> DataFrame:
+    """Add ``before``, the sum of ``size`` over the earlier rows of the group, and ``row``, a unique number.
 
     The rules of :func:`number_rows` hold for nulls, ties and the width of rows.
     """
-    placed = _placed(rows, [group, *order])
-    own = Window.partitionBy("_part", group).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (placed.groupBy("_part", group).agg(F.sum(size).alias("_size"))
-             .select(F.col("_part").alias("_p"), F.col(group).alias("_g"),
-                     F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_shift")))
-    return (placed.withColumn("_within", F.coalesce(F.sum(size).over(own), F.lit(0)))
-            .join(parts, (F.col("_part") == F.col("_p")) & F.col(group).eqNullSafe(F.col("_g")))
-            .select(*rows.columns, "_row", (F.col("_within") + F.col("_shift")).alias(before)))
+    placed, measure = _placed(rows, [group, *order]), F.col("row")[size]
+    own = Window.partitionBy("part", F.col("row")[group]).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("g0").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (placed.groupBy(F.col("part").alias("p"), *_named([group])).agg(F.sum(measure).alias("total"))
+             .select("p", "g0", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("shift")))
+    return (placed.withColumn("within", F.coalesce(F.sum(measure).over(own), F.lit(0))).join(parts, _same([group]))
+            .select(*unpacked("row", rows.columns, {row: F.col("id"), before: F.col("within") + F.col("shift")})))
 
 
 def with_next(rows: DataFrame, key: str, value: str, following: str) -> DataFrame:
