@@ -6,7 +6,10 @@ Each job reads every row and whole text of ``documents.parquet``.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,7 +127,15 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's ids, and digest of the text that they decode to."""
     model = tokenizer_file("piece_bpe_32k.model")
-    ids = documents(spark, folder).select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+    # Digests are made where the ids are, which never leave the worker.
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = pieces.codec(model)
+        for texts in batches:
+            yield pd.DataFrame([(len(ids), sha256(",".join(map(str, ids.tolist())).encode()).hexdigest(),
+                                 sha256(codec.decode(ids).encode()).hexdigest()) for ids in codec.encode(texts)],
+                               columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return documents(spark, folder).select("doc_id", digests.asNondeterministic()(text).alias("own")).select("doc_id", "own.*")

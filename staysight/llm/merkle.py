@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from staysight.llm.expressions import unpacked
 from staysight.llm.numbering import number_rows
 
+#: Levels with so few nodes are kept in one partition, where joins need no shuffle.
+FEW = 1 << 13
+#: Levels that proofs descend in one job.
+FLIGHT = 5
 #: A proof: on each level, the joined digests of the siblings before and after the node.
 PROOF = "array<struct<before:string,after:string>>"
 
@@ -52,7 +56,7 @@ def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
         # The sibling itself computes whose sibling it is, ``step`` slots before it in the run.
         of = at.bitwiseXOR(F.lit(1)) if arity == 2 else at - slot + F.pmod(slot - step, F.lit(arity))
         other = nodes.select(F.col("tree").alias("_tree"), of.alias("_at"), F.col("hash").alias(f"s{step}"))
-        found = found.join(other, F.col("tree").eqNullSafe(F.col("_tree")) & (at == F.col("_at")), "left").drop("_tree", "_at")
+        found = found.join(other.hint("merge"), F.col("tree").eqNullSafe(F.col("_tree")) & (at == F.col("_at")), "left").drop("_tree", "_at")
     sides = [(F.col(f"s{step}"), slot + step < arity) for step in range(1, arity)]
     return found.select(*nodes.columns, F.concat_ws("", *[F.when(~later, s) for s, later in sides]).alias("before"),
                         F.concat_ws("", *[F.when(later, s) for s, later in sides]).alias("after"))
@@ -65,23 +69,28 @@ def _is_top() -> Column:
 
 def _climb(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
     """All levels from the leaves up, and the tops; trees that end early keep their top on the higher levels."""
-    widest, levels = (nodes.agg(F.max("at")).first()[0] or 0) + 1, []
+    widest, trees, count = nodes.agg(F.max("at"), F.count_if(F.col("at") == 0), F.count("*")).first()
+    widest, levels = (widest or 0) + 1, []
     while not levels or widest > 1:
         levels.append(_with_siblings(nodes, arity).checkpoint())
         nodes = levels[-1].where(F.col("at") % arity == 0).select(
             "tree", F.floor(F.col("at") / arity).alias("at"),
             F.when(_is_top(), F.col("hash")).otherwise(digest(F.col("hash"), F.col("after"))).alias("hash"))
-        widest = -(-widest // arity)
+        widest, count = -(-widest // arity), count // arity + trees
+        if count <= FEW:
+            nodes = nodes.coalesce(1)
     return levels, nodes
 
 
 def _descend(levels: list[DataFrame], tops: DataFrame, arity: int) -> DataFrame:
     """The leaves with ``top`` and ``proof``: their tree's ones, with the siblings on the way added in front."""
     step = F.when(_is_top(), F.array().cast(PROOF)).otherwise(F.array(F.struct("before", "after")))
-    for level in reversed(levels):
+    for height, level in reversed(list(enumerate(levels))):
         above = tops.select(F.col("tree").alias("_tree"), F.col("at").alias("_at"), "top", F.col("proof").alias("_proof"))
-        tops = level.join(above, F.col("tree").eqNullSafe(F.col("_tree")) & (F.floor(F.col("at") / arity) == F.col("_at"))).select(
+        tops = level.join(above.hint("merge"), F.col("tree").eqNullSafe(F.col("_tree")) & (F.floor(F.col("at") / arity) == F.col("_at"))).select(
             *[c for c in level.columns if c not in ("before", "after")], "top", F.concat(step, F.col("_proof")).alias("proof"))
+        if height and height % FLIGHT == 0:
+            tops = tops.checkpoint()
     return tops
 
 

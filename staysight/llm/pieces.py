@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, groupby
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: What the vocabulary writes for a space.
 SPACE = "▁"
 #: Words that a worker remembers, and characters of the texts that are split at once.
-REMEMBERED, TOGETHER = 1 << 19, 1 << 21
+REMEMBERED, TOGETHER = 1 << 18, 1 << 19
 #: Rank of a pair that is not in the vocabulary.
 NEVER = np.iinfo(np.int64).max
 
@@ -153,7 +153,7 @@ class PieceCodec:
         data, ends = symbols.astype("i4").tobytes(), (4 * np.cumsum(counts)).tolist()
         self.known.update(zip(words, map(data.__getitem__, map(slice, [0, *ends[:-1]], ends))))
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """Ids of each text; the empty text has none."""
         held: list[list[str]] = []
         size = 0
@@ -192,7 +192,7 @@ class PieceCodec:
 
 
 @lru_cache(maxsize=2)
-def _codec(path: str) -> PieceCodec:
+def codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
@@ -200,9 +200,8 @@ def encode(text: Column, path: str) -> Column:
     """Ids of ``text`` under the model at ``path``, a file that every worker has.  Null is encoded as the empty text."""
     @F.pandas_udf("array<int>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(path)
         for texts in batches:
-            yield pd.Series(list(codec.encode(texts.tolist())), dtype=object)
+            yield pd.Series(list(codec(path).encode(texts)), dtype=object)
 
     # Spark must not encode once for each use of the ids.
     return encoded.asNondeterministic()(F.coalesce(text, F.lit("")))
@@ -212,8 +211,7 @@ def decode(ids: Column, path: str) -> Column:
     """Text of ``ids``; null stays null."""
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(path)
         for some in batches:
-            yield pd.Series([None if own is None else codec.decode(own) for own in some], dtype=object)
+            yield pd.Series([None if own is None else codec(path).decode(own) for own in some], dtype=object)
 
     return decoded(ids)

@@ -2,12 +2,13 @@
 
 import os
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staysight.llm import pieces
+from staysight.llm import jobs, pieces
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +47,9 @@ def test_columns_with_nulls(spark, path):
     found = rows.select("id", pieces.encode(F.col("text"), path).alias("ids")).select(
         "id", F.size("ids").alias("n"), pieces.decode(F.when(F.col("id") < 3, F.col("ids")), path).alias("text"))
     assert sorted(tuple(r) for r in found.collect()) == [(1, 2, "two words"), (2, 0, ""), (3, 0, None)]
+
+
+def test_digests_of_documents(spark, corpus, rows, library):
+    found = {(r.doc_id, r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in jobs.encode_documents(spark, corpus).collect()}
+    assert found == {(r.doc_id, len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                      sha256(library.decode(ids).encode()).hexdigest()) for r in rows for ids in [library.encode(r.text or "")]}
