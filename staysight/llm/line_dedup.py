@@ -2,25 +2,26 @@
 
 A line here ends at a line feed or at the end of a sentence, so a passage is
 also found within a longer line or between other line feeds.
-A passage is a shortest run of lines with ``words`` words, from some line on or
-up to some line.  Of the line hashes in each passage the smallest is selected:
-equal passages select the same one, so whatever repeats shares a fingerprint,
-and only passages around fingerprints that occur at several places go on.  From
-there a match is extended both ways, a line at a time: down by the passages
-that begin, up by those that end at the next line, as long as these have an
-earlier equal.  Together they cover a repeated run to its first and last line,
-and the lines of the run go.  Each passage is compared with its first
+
+From every line on, a window runs down to the first line with which it has
+``words`` words, and the line with the smallest hash in it is selected.  Equal
+windows select the same line, so no repeated passage goes without a selected
+line in common.  Selected lines are joined across the corpus, and matches are
+sought around those alone that stand at several places.  From there a match is
+extended both ways, a line at a time: down by the windows that begin at the
+next line, up to its last line by those that end there, as long as they have an
+earlier equal.  Together they cover a repeated run from its first to its last
+line, and the lines of the run go.  Each window is compared with its first
 occurrence only, so the work grows with the text however often a line is
 repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staysight.llm.expressions import let, words as count_words
-from staysight.session import checkpoint_root
 
 #: Words that a repeated passage has at least.
 WORDS = 50
@@ -28,45 +29,65 @@ WORDS = 50
 LINE_END = r"(?<=\n)|(?<=[.!?]\s)"
 
 
-def _passages(lines: DataFrame, words: int) -> DataFrame:
-    """All passages: first line ``at``, last line ``end``, selected ``mark`` and its place, and ``content`` hash."""
-    own = Window.partitionBy("key", "digest")
-    earlier = own.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    down = own.orderBy("before").rangeBetween(0, words - 1)
-    up = own.orderBy("through").rangeBetween(1 - words, 0)
+def _own() -> WindowSpec:
+    """The lines of one text."""
+    return Window.partitionBy("key", "digest")
+
+
+def _lines(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """Lines with words, once for equal rows: ``key``, ``digest`` of the text, number ``at``, ``words`` and hash ``line``."""
+    lines = (rows.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"),
+                         F.posexplode(F.split(text, LINE_END, -1)).alias("at", "line"))
+             .select("key", "digest", "at", count_words(F.col("line")).cast("int").alias("words"),
+                     F.xxhash64(F.trim("line", F.lit(" \t\r\n\x0b\x0c"))).alias("line"))
+             .where("words > 0").repartition("key", "digest"))
+    return lines.withColumn("above", F.lag("at").over(_own().orderBy("at"))).where(
+        F.col("above").isNull() | (F.col("above") != F.col("at"))).drop("above")
+
 
-    def passage(over) -> Column:
-        return F.struct(F.min("at").over(over).alias("at"), F.max("at").over(over).alias("end"),
-                        F.sum("words").over(over).alias("words"), F.min(F.struct("line", "at")).over(over).alias("least"),
-                        F.xxhash64(F.collect_list("line").over(over)).alias("content"))
+def _selected(lines: DataFrame, words: int) -> DataFrame:
+    """Add ``before``, the words above a line, and ``mark``: the selected line (line, at) of the window from there on, or null."""
+    earlier = _own().orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    down = _own().orderBy("before").rangeBetween(0, words - 1)
+    return (lines.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+            .withColumn("mark", F.when(F.sum("words").over(down) >= words, F.min(F.struct("line", "at")).over(down))))
 
-    found = (lines.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-             .withColumn("through", F.col("before") + F.col("words"))
-             .select("key", "digest", F.col("words").alias("own"), passage(down).alias("down"), passage(up).alias("up")))
-    # A passage that is short of words without its last line is also the one from its first line on.
+
+def _windows(selected: DataFrame, words: int) -> DataFrame:
+    """Windows down from and up to every line: first line ``at``, last line ``end``, ``mark`` and hash of their ``content``."""
+    down = _own().orderBy("before").rangeBetween(0, words - 1)
+    up = _own().orderBy("through").rangeBetween(1 - words, 0)
+
+    def window(over, mark: Column) -> Column:
+        return F.struct(F.min("at").over(over).alias("at"), F.max("at").over(over).alias("end"), F.sum("words").over(over).alias("words"),
+                        mark.alias("mark"), F.xxhash64(F.collect_list("line").over(over)).alias("content"))
+
+    # A window up to a line begins with the window down from its own first line, and has its mark.
+    found = selected.withColumn("through", F.col("before") + F.col("words")).select(
+        "key", "digest", "marks", F.col("words").alias("own"), window(down, F.col("mark")).alias("down"),
+        window(up, F.first("mark").over(up)).alias("up"))
+    # One that is short of words without its last line is also the one down from its first line.
     both = F.array("down", F.when(F.col("up.words") - F.col("own") >= words, F.col("up")))
-    return (found.select("key", "digest", F.explode(F.filter(both, lambda p: p["words"] >= words)).alias("p"))
-            .select("key", "digest", "p.at", "p.end", F.col("p.least.line").alias("mark"),
-                    F.col("p.least.at").alias("mark_at"), "p.content"))
+    return found.select("key", "digest", F.explode(F.filter(both, lambda w: (w["words"] >= words) & F.array_contains(
+        F.col("marks"), w["mark"]["line"]))).alias("w")).select("key", "digest", "w.at", "w.end", "w.content")
 
 
 def repeated_runs(rows: DataFrame, key: str, text: str, words: int = WORDS) -> DataFrame:
     """Lines to delete: ``key``, ``digest`` of the text, and ``runs``, sorted (at, end) line numbers from 0."""
-    checkpoint_root(rows.sparkSession)
-    lines = (rows.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"),
-                         F.posexplode(F.split(text, LINE_END, -1)).alias("at", "line"))
-             .select("key", "digest", "at", count_words(F.col("line")).alias("words"),
-                     F.xxhash64(F.trim("line", F.lit(" \t\r\n\x0b\x0c"))).alias("line"))
-             .where("words > 0").distinct())
-    passages = _passages(lines, words).checkpoint()
-    place = F.struct(F.col("key").isNull().alias("missing"), "key", "digest", F.col("mark_at").alias("at"))
-    marks = (passages.groupBy("mark").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first != last").select("mark"))
-    shared = passages.join(marks, "mark", "left_semi")
+    selected = _selected(_lines(rows, key, text), words)
+    minima = selected.where("mark IS NOT NULL")
+    minima = minima.select("key", "digest", F.col("mark.line").alias("mark"), F.xxhash64("key", "digest", "mark.at").alias("place"))
+    several = (minima.groupBy("mark").agg(F.min("place").alias("least"), F.max("place").alias("most")).where("least != most")
+               .select("mark").repartition("mark"))
+    marks = minima.select("key", "digest", "mark").join(several, "mark", "left_semi").groupBy("key", "digest").agg(
+        F.collect_set("mark").alias("marks")).select(F.col("key").alias("_key"), F.col("digest").alias("_digest"), "marks")
+    around = selected.join(marks, F.col("key").eqNullSafe(F.col("_key")) & (F.col("digest") == F.col("_digest"))).drop("_key", "_digest")
+    windows = _windows(around, words)
     start = F.struct(F.col("key").isNull().alias("missing"), "key", "digest", "at", "end")
-    first = shared.groupBy("content").agg(F.min(start).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = (windows.groupBy("content").agg(F.min(start).alias("first"), F.count("*").alias("n")).where("n > 1")
+             .select("content", "first").repartition("content"))
     elsewhere = ~(F.col("key").eqNullSafe(F.col("first.key")) & (F.col("digest") == F.col("first.digest")))
-    return (shared.join(first, "content").where(elsewhere | (F.col("at") > F.col("first.end")))
+    return (windows.join(first, "content").where(elsewhere | (F.col("at") > F.col("first.end")))
             .groupBy("key", "digest").agg(F.array_sort(F.collect_list(F.struct("at", "end"))).alias("runs")))
 
 
@@ -107,11 +128,12 @@ def drop_repeated_lines(rows: DataFrame, key: str, text: str, dropped: str, word
     ``words`` words are never changed, and null stays null.  Rows that repeat
     another's key and text count as one and get the same result.
     """
-    runs = repeated_runs(rows, key, text, words).select(F.col("key").alias("_key"), F.col("digest").alias("_digest"), "runs")
+    runs = repeated_runs(rows, key, text, words)
     packed = rows.select(F.struct("*").alias("row"))
-    found = packed.join(runs, F.col(f"row.{key}").eqNullSafe(F.col("_key"))
-                        & (F.xxhash64(f"row.{text}") == F.col("_digest")), "left")
-    cut = let(F.split(f"row.{text}", LINE_END, -1), lambda lines: _without(lines, F.col("runs")))
+    own = F.col("row")[text]
+    found = packed.join(runs, F.col("row")[key].eqNullSafe(F.col("key")) & (F.xxhash64(own) == F.col("digest")), "left")
+    cut = let(F.split(own, LINE_END, -1), lambda lines: _without(lines, F.col("runs")))
     found = found.select("row", F.when(F.col("runs").isNotNull(), cut).alias("cut"))
-    return found.select(*[F.coalesce("cut.text", f"row.{c}").alias(c) if c == text else F.col(f"row.{c}")
-                          for c in rows.columns], F.coalesce("cut.dropped", F.lit(0)).cast("long").alias(dropped))
+    return found.select(*[F.coalesce("cut.text", own).alias(c) if c == text else F.col("row")[c].alias(c)
+                          for c in rows.columns if c.lower() != dropped.lower()],
+                        F.coalesce("cut.dropped", F.lit(0)).cast("long").alias(dropped))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from staysight.llm import jobs, line_dedup, secrets
+from staysight.llm import exact_dedup, jobs, line_dedup, secrets
 
 JOBS = [jobs.find_secrets, jobs.count_document_tokens, jobs.link_near_duplicates, jobs.mix_documents,
         jobs.identify_languages, jobs.fingerprint_documents, jobs.shard_documents, jobs.mark_equal_documents,
@@ -200,3 +200,24 @@ def test_pipeline_keeps_clean_documents_once(spark, corpus):
     ids = Counter(r.doc_id for r in docs.collect())
     assert 21 in ids and 0 not in ids and 1 not in ids and not {18, 19} <= set(ids)
     assert corpus_pipeline.STAGES[-1][1](spark, docs, corpus).count() >= len(ids)
+
+
+def test_copies_with_changed_words_leave_no_scraps(spark):
+    # Made up for the test: texts of 600 different words, each with a copy that differs in one word.
+    texts = [[f"w{(i * 600 + k) * 7919 % 100_003}" + "." * (k % 12 == 11) for k in range(600)] for i in range(20)]
+    docs = [(2 * i, " ".join(t), "en", "a", 1) for i, t in enumerate(texts)]
+    docs += [(2 * i + 1, " ".join([*t[:300], "changed", *t[301:]]), "en", "a", 1) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, corpus_pipeline.drop_repeated_lines(spark, table, ""), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 40, 2))
+
+
+def test_columns_with_the_operators_own_names_are_kept(spark):
+    names = ["spans", "_id", "row", "id", "words", "epoch", "taken", "part", "_dropped", "runs", "cut", "digest", "at"]
+    rows = [(i, " ".join(f"{i}x{k}" for k in range(60)), "en", "a", 1, *[f"own {n}" for n in names]) for i in range(4)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", "n_chars", *names])
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources):
+        kept = stage(spark, table, "").collect()
+        assert {r.doc_id for r in kept} == {0, 1, 2, 3} and all(r[n] == f"own {n}" for r in kept for n in names)
+    marked = exact_dedup.mark_duplicates(table.withColumn("keep_key", F.lit("old")), "doc_id", "text").collect()
+    assert all(r.keep_key == r.doc_id and r.row == "own row" for r in marked) and len(marked) == 4
