@@ -36,17 +36,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages that an earlier one has; those with no words left go."""
+    """Documents without passages that an earlier one has.
+
+    What a copy with a few other words leaves over is no document: texts that
+    lost a passage and have less than the words of one left go as well.
+    """
     cut = line_dedup.drop_repeated_lines(docs, "doc_id", "text", "_dropped")
-    return _measured(cut.where((F.col("_dropped") == 0) | (words(F.col("text")) > 0)).drop("_dropped"))
+    return _measured(cut.where((F.col("_dropped") == 0) | (words(F.col("text")) >= line_dedup.WORDS)).select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    keyed = docs.withColumn("_id", _identity())
-    linked = simhash.near_duplicates(keyed, "_id", "text", words=3, distance=2)
-    first = linked.where(F.col("_id") == F.col("component")).select("_id").distinct()
-    return keyed.dropDuplicates(["_id"]).join(first, "_id", "left_semi").select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), _identity().alias("id"), "text")
+    linked = simhash.near_duplicates(keyed, "id", "text", words=3, distance=2)
+    first = linked.where(F.col("id") == F.col("component")).select("id").distinct()
+    return keyed.dropDuplicates(["id"]).join(first, "id", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,18 +59,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Of a source whose weight is too small for all its words, documents can
     appear in part.
     """
-    keyed = docs.withColumn("_id", _identity())
-    sized = keyed.select("_id", "source", words(F.col("text")).alias("_words"))
-    taken = (mixing.mix(sized, "_id", "source", "_words")
-             .select("_id", "_words", F.explode(F.array_distinct(F.transform("spans", lambda s: s["epoch"]))).alias("_epoch"),
-                     "spans")
-             .withColumn("spans", F.filter("spans", lambda s: s["epoch"] == F.col("_epoch")))
-             .withColumn("_taken", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])))
-    parts = let(F.split(F.ltrim("text"), WORD_END), lambda w: F.array_join(F.flatten(F.transform(
+    keyed = docs.select(F.struct("*").alias("row"), _identity().alias("id"))
+    sized = keyed.select("id", F.col("row.source").alias("source"), words(F.col("row.text")).alias("words"))
+    taken = (mixing.mix(sized, "id", "source", "words")
+             .select("id", "words", F.explode(F.array_distinct(F.transform("spans", lambda s: s["epoch"]))).alias("epoch"), "spans")
+             .withColumn("spans", F.filter("spans", lambda s: s["epoch"] == F.col("epoch")))
+             .withColumn("taken", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])))
+    parts = let(F.split(F.ltrim("row.text"), WORD_END), lambda w: F.array_join(F.flatten(F.transform(
         "spans", lambda s: F.slice(w, s["first"].cast("int") + 1, (s["last"] - s["first"]).cast("int")))), ""))
-    mixed = keyed.dropDuplicates(["_id"]).join(taken, "_id").withColumn(
-        "text", F.when(F.col("_taken") == F.col("_words"), F.col("text")).otherwise(parts))
-    return _measured(mixed.select(*docs.columns))
+    mixed = keyed.dropDuplicates(["id"]).join(taken, "id")
+    text = F.when(F.col("taken") == F.col("words"), F.col("row.text")).otherwise(parts)
+    return _measured(mixed.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
