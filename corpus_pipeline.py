@@ -41,14 +41,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     What a copy with a few other words leaves over is no document: texts that
     lost a passage and have less than the words of one left go as well.
     """
-    cut = line_dedup.drop_repeated_lines(docs, "doc_id", "text", "_dropped")
-    return _measured(cut.where((F.col("_dropped") == 0) | (words(F.col("text")) >= line_dedup.WORDS)).select(*docs.columns))
+    keyed = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "doc_id", "text")
+    cut = line_dedup.drop_repeated_lines(keyed, "doc_id", "text", "dropped")
+    kept = cut.where((F.col("dropped") == 0) | (words(F.col("text")) >= line_dedup.WORDS))
+    return _measured(kept.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    keyed = docs.select(F.struct("*").alias("row"), _identity().alias("id"), "text")
-    linked = simhash.near_duplicates(keyed, "id", "text", words=3, distance=2)
+    keyed = docs.select(F.struct("*").alias("row"), _identity().alias("id"))
+    linked = simhash.near_duplicates(keyed.select("id", "row.text"), "id", "text", words=3, distance=2)
     first = linked.where(F.col("id") == F.col("component")).select("id").distinct()
     return keyed.dropDuplicates(["id"]).join(first, "id", "left_semi").select("row.*")
 
