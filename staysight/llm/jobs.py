@@ -133,7 +133,7 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = pieces.codec(model)
         for texts in batches:
-            yield pd.DataFrame([(len(ids), sha256(",".join(map(str, ids.tolist())).encode()).hexdigest(),
+            yield pd.DataFrame([(len(ids), sha256(codec.listed(ids).encode()).hexdigest(),
                                  sha256(codec.decode(ids).encode()).hexdigest()) for ids in codec.encode(texts)],
                                columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 

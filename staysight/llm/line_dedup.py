@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staysight.llm.expressions import let, words as count_words
+from staysight.session import run_folder
 
 #: Words that a repeated passage has at least.
 WORDS = 50
@@ -46,11 +47,17 @@ def _lines(rows: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _selected(lines: DataFrame, words: int) -> DataFrame:
-    """Add ``before``, the words above a line, and ``mark``: the selected line (line, at) of the window from there on, or null."""
+    """Add ``before``, the words above a line, ``mark``, the selected line (line, at) of the window down from it, and ``fresh``.
+
+    ``mark`` is null where fewer than ``words`` words follow.  Windows in a row
+    often select the same line; ``fresh`` tells the first of them.
+    """
     earlier = _own().orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     down = _own().orderBy("before").rangeBetween(0, words - 1)
-    return (lines.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-            .withColumn("mark", F.when(F.sum("words").over(down) >= words, F.min(F.struct("line", "at")).over(down))))
+    marked = (lines.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+              .withColumn("mark", F.when(F.sum("words").over(down) >= words, F.min(F.struct("line", "at")).over(down))))
+    last = F.lag("mark.at").over(_own().orderBy("before"))
+    return marked.withColumn("fresh", F.col("mark").isNotNull() & ~F.col("mark.at").eqNullSafe(last))
 
 
 def _windows(selected: DataFrame, words: int) -> DataFrame:
@@ -74,21 +81,24 @@ def _windows(selected: DataFrame, words: int) -> DataFrame:
 
 def repeated_runs(rows: DataFrame, key: str, text: str, words: int = WORDS) -> DataFrame:
     """Lines to delete: ``key``, ``digest`` of the text, and ``runs``, sorted (at, end) line numbers from 0."""
-    selected = _selected(_lines(rows, key, text), words)
-    minima = selected.where("mark IS NOT NULL")
-    minima = minima.select("key", "digest", F.col("mark.line").alias("mark"), F.xxhash64("key", "digest", "mark.at").alias("place"))
+    spark, folder = rows.sparkSession, run_folder(rows.sparkSession, "repeated-lines")
+    _selected(_lines(rows, key, text), words).write.parquet(f"{folder}/lines")
+    selected = spark.read.parquet(f"{folder}/lines")
+    minima = selected.where("fresh").select("key", "digest", F.col("mark.line").alias("mark"),
+                                            F.xxhash64("key", "digest", "mark.at").alias("place"))
     several = (minima.groupBy("mark").agg(F.min("place").alias("least"), F.max("place").alias("most")).where("least != most")
                .select("mark").repartition("mark"))
     marks = minima.select("key", "digest", "mark").join(several, "mark", "left_semi").groupBy("key", "digest").agg(
         F.collect_set("mark").alias("marks")).select(F.col("key").alias("_key"), F.col("digest").alias("_digest"), "marks")
     around = selected.join(marks, F.col("key").eqNullSafe(F.col("_key")) & (F.col("digest") == F.col("_digest"))).drop("_key", "_digest")
-    windows = _windows(around, words)
+    windows = _windows(around, words).checkpoint()
     start = F.struct(F.col("key").isNull().alias("missing"), "key", "digest", "at", "end")
     first = (windows.groupBy("content").agg(F.min(start).alias("first"), F.count("*").alias("n")).where("n > 1")
              .select("content", "first").repartition("content"))
     elsewhere = ~(F.col("key").eqNullSafe(F.col("first.key")) & (F.col("digest") == F.col("first.digest")))
-    return (windows.join(first, "content").where(elsewhere | (F.col("at") > F.col("first.end")))
-            .groupBy("key", "digest").agg(F.array_sort(F.collect_list(F.struct("at", "end"))).alias("runs")))
+    (windows.join(first, "content").where(elsewhere | (F.col("at") > F.col("first.end")))
+     .groupBy("key", "digest").agg(F.array_sort(F.collect_list(F.struct("at", "end"))).alias("runs")).write.parquet(f"{folder}/runs"))
+    return spark.read.parquet(f"{folder}/runs")
 
 
 def _without(lines: Column, runs: Column) -> Column:

@@ -13,7 +13,6 @@ import codecs
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -23,9 +22,9 @@ from pyspark.sql import functions as F
 #: What the vocabulary writes for a space.
 SPACE = "▁"
 #: Words that a worker remembers, and characters of the texts that are split at once.
-REMEMBERED, TOGETHER = 1 << 18, 1 << 19
+REMEMBERED, TOGETHER = 1 << 19, 1 << 19
 #: Rank of a pair that is not in the vocabulary.
-NEVER = np.iinfo(np.int64).max
+NEVER = np.iinfo("i4").max
 
 
 def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -47,9 +46,9 @@ class PieceCodec:
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         if any(SPACE in names[i].lstrip(SPACE) for i in plain) or not any(map(model.is_byte, range(size))):
             raise ValueError(f"{path}: pieces must not run over a word's end, and bytes need pieces of their own")
-        self.of_byte = np.zeros(256, "i8")
-        self.control = {i for i in range(size) if model.is_control(i)}
-        parts = ["" if i in self.control else name.replace(SPACE, " ") for i, name in enumerate(names)]
+        self.of_byte = np.zeros(256, "i4")
+        self.control = np.array([model.is_control(i) for i in range(size)])
+        parts = ["" if self.control[i] else name.replace(SPACE, " ") for i, name in enumerate(names)]
         texts = [" ⁇ ".encode() if model.is_unknown(i) else part.encode() for i, part in enumerate(parts)]
         for i in range(size):
             if model.is_byte(i):
@@ -57,12 +56,12 @@ class PieceCodec:
                 self.of_byte[texts[i][0]] = i
         # What each id stands for, end to end; with its length and start.
         self.bytes = np.frombuffer(b"".join(texts), "u1")
-        self.long = np.array([len(t) for t in texts])
-        self.start = np.cumsum(self.long) - self.long
-        self.spaced = {i for i in plain if names[i][0] == SPACE}
+        self.long = np.array([len(t) for t in texts], "i4")
+        self.start = (np.cumsum(self.long) - self.long).astype("i4")
+        self.spaced = np.array([t[:1] == b" " for t in texts]) & np.isin(np.arange(size), plain)
         # Symbols are ids, and for characters without an id, their code points after all ids.
         self.size, ids = size, {names[i]: i for i in plain}
-        self.of_char = np.arange(0x110000) + size
+        self.of_char = np.arange(size, size + 0x110000, dtype="i4")
         for name, i in ids.items():
             if len(name) == 1:
                 self.of_char[ord(name)] = i
@@ -79,10 +78,11 @@ class PieceCodec:
                 if a is not None and b is not None:
                     pairs[a * (size + 0x110000) + b] = (ranks[name], i)
         self.pairs = np.array(sorted(pairs), "i8")
-        self.ranks, self.merged = (np.array([pairs[k][j] for k in self.pairs.tolist()], "i8") for j in (0, 1))
+        self.ranks, self.merged = (np.array([pairs[k][j] for k in self.pairs.tolist()], "i4") for j in (0, 1))
         # A run of spaces is encoded in full pieces from the left; what they leave over stays with the next word.
         run = max(len(name) for name in ids if not name.strip(SPACE))
         self.words = re.compile(f" {{{run}}}(?= {{{run}}})| +[^ ]*")
+        self.digits = [str(i) for i in range(size)]
         self.forget()
 
     def _symbol(self, ids: dict[str, int], text: str) -> int | None:
@@ -93,7 +93,7 @@ class PieceCodec:
 
     def _look_up(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged symbol of each pair."""
-        keys = a * (self.size + 0x110000) + b
+        keys = a.astype("i8") * (self.size + 0x110000) + b
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         found = self.pairs[at] == keys
         return np.where(found, self.ranks[at], NEVER), self.merged[at]
@@ -102,8 +102,8 @@ class PieceCodec:
         """Final symbols of all words, end to end, and the number of each word's symbols."""
         lengths = np.array([len(w) for w in words])
         symbols = self.of_char[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
-        word = np.repeat(np.arange(len(words)), lengths)
-        rank, merged = np.full(len(symbols), NEVER), np.zeros(len(symbols), "i8")
+        word = np.repeat(np.arange(len(words), dtype="i4"), lengths)
+        rank, merged = np.full(len(symbols), NEVER, "i4"), np.zeros(len(symbols), "i4")
         fresh, done = np.arange(len(symbols)), []
         while len(symbols):
             # Only pairs with a new symbol are looked up; a word's last symbol has no pair.
@@ -166,28 +166,33 @@ class PieceCodec:
         yield from self._ids(held)
 
     def _ids(self, held: list[list[str]]) -> Iterator[np.ndarray]:
-        new = set(chain.from_iterable(held)) - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
-            self.forget()
-            new = set(chain.from_iterable(held))
+        found = [list(map(self.known.get, words)) for words in held]
+        new = {w for words, own in zip(held, found) if None in own for w, ids in zip(words, own) if ids is None}
         if new:
+            if len(self.known) + len(new) > REMEMBERED:
+                self.forget()
             self.learn(sorted(new))
-        for words in held:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "i4")
+        for words, own in zip(held, found):
+            if None in own:
+                own = [self.known[w] if ids is None else ids for w, ids in zip(words, own)]
+            yield np.frombuffer(b"".join(own), "i4")
+
+    def listed(self, ids: np.ndarray) -> str:
+        """The ids in decimal, joined by commas."""
+        return ",".join(map(self.digits.__getitem__, ids.tolist()))
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of any ids; bytes that form no character become U+FFFD each."""
-        first = next((i for i in ids.tolist() if i not in self.control), None)
-        if not self.control.isdisjoint(ids.tolist()):  # they part the bytes of a character
-            text = "".join(self._read(np.array(list(own))) for cut, own in groupby(
-                ids.tolist(), self.control.__contains__) if not cut)
-        else:
-            text = self._read(ids)
-        return text[1:] if first in self.spaced else text  # encoding puts a space in front
+        controls = np.flatnonzero(self.control[ids])
+        # They part the bytes of a character.
+        text = "".join(map(self._read, np.split(ids, controls))) if len(controls) else self._read(ids)
+        first = ids[~self.control[ids]][:1] if len(controls) else ids[:1]
+        return text[1:] if len(first) and self.spaced[first[0]] else text  # encoding puts a space in front
 
     def _read(self, ids: np.ndarray) -> str:
         long = self.long[ids]
-        at = np.arange(long.sum()) + np.repeat(self.start[ids] - np.cumsum(long) + long, long)
+        ends = np.cumsum(long)
+        at = np.arange(ends[-1] if len(ids) else 0) + np.repeat(self.start[ids] - ends + long, long)
         return self.bytes[at].tobytes().decode("utf-8", "replace_each_byte")
 
 
