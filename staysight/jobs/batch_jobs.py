@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from staysight.functions.dates import as_date, month_label, day_label, stay_days
 from staysight.operators.bookings import ROOM_END, ROOM_START, all_bookings, ready_room_reservations
+from staysight.operators.current import with_current_reservations
 from staysight.operators.measures import room_type_rows, visitor_rows
 from staysight.operators.series import DAY, MONTH, explode_spine, spine
 from staysight.plans.documents import documents
 from staysight.plans.reports import pdf_rows, summary_rows
 from staysight.plans.requests import DAILY, MONTHLY, resolve_requests, valid
 from staysight.plans.windows import window_kpis, window_measures
-from staysight.session import run_folder
+from staysight.session import checkpoint_root, run_folder
 from staysight.sources.tables import load_tables
-from staysight.sources.writers import new_run, publish_run, replace_partitions
+from staysight.sources.writers import new_run, publish_run, replace_partitions, write_by_key
 from staysight.functions.numbers import peso_text
 
 
@@ -67,26 +68,31 @@ def day_spine(spark: SparkSession, source: str) -> DataFrame:
     return d.select("request_id", "day", day_label("day").alias("label"))
 
 
+def _logged_requests(tables) -> DataFrame:
+    """The valid logged requests, resolved once: later steps read the result and not the rules for dates."""
+    checkpoint_root(tables.spark)
+    return valid(resolve_requests(tables.report_request)).checkpoint()
+
+
 def request_log_dashboards(spark: SparkSession, source: str) -> DataFrame:
     """KPIs with period changes for every valid logged request, in one batch."""
     tables = load_tables(spark, source)
-    r = valid(resolve_requests(tables.report_request))
+    r = _logged_requests(tables)
     return window_kpis(tables, r, keep=["request_id", "view", "window_start", "window_end"])
 
 
 def request_log_report_summaries(spark: SparkSession, source: str) -> DataFrame:
     """The report summary table of every valid logged request."""
     tables = load_tables(spark, source)
-    r = valid(resolve_requests(tables.report_request))
+    r = _logged_requests(tables)
     m = window_measures(tables, r)
     return summary_rows(m, keys=["request_id"]).select("request_id", "metric", "current_value", "change")
 
 
 def request_log_documents(spark: SparkSession, source: str) -> DataFrame:
     """The full dashboard document of every valid logged request."""
-    tables = load_tables(spark, source)
-    r = valid(resolve_requests(tables.report_request))
-    return documents(tables, r, keys=["request_id"])
+    tables = with_current_reservations(load_tables(spark, source))
+    return documents(tables, _logged_requests(tables), keys=["request_id"])
 
 
 def kpi_monthly_history(spark: SparkSession, source: str, first="2022-01", last="2025-12") -> DataFrame:
@@ -156,16 +162,16 @@ def request_log_exports(spark: SparkSession, source: str, out_dir: str | None =
 
     Excel requests get the five report datasets (``report_date`` = the
     request's day), pdf requests the report text; json and flagged requests
-    produce nothing.  Each run writes all datasets, partitioned by
-    ``request_id``, to a folder of its own and publishes it when it is
+    produce nothing.  Each run writes all datasets with their columns, even
+    those without rows, partitioned by ``request_id``, to a folder of its own and publishes it when it is
     complete, so a rerun replaces every request's output and a run that
     stops halfway changes nothing; ``published_run`` finds the current one.
     Returns rows written per (request, part).
     """
-    tables = load_tables(spark, source)
+    tables = with_current_reservations(load_tables(spark, source))
     out_dir = out_dir or run_folder(spark, "request-exports")
     run, path = new_run(out_dir)
-    r = valid(resolve_requests(tables.report_request).checkpoint())
+    r = _logged_requests(tables)
     excel = r.where(F.col("output") == "excel")
     pdf = r.where(F.col("output") == "pdf")
     keys = ["request_id", "report_date"]
@@ -186,8 +192,7 @@ def request_log_exports(spark: SparkSession, source: str, out_dir: str | None =
     counts = []
     for part, df in parts.items():
         folder = f"{path}/{part.lower().replace(' ', '_')}"
-        df.write.partitionBy("request_id").parquet(folder)
-        written = spark.read.schema(df.schema).parquet(folder).groupBy("request_id").agg(F.count(F.lit(1)).alias("rows"))
+        written = write_by_key(df, folder, "request_id").groupBy("request_id").agg(F.count(F.lit(1)).alias("rows"))
         owners = (pdf if part == "pdf" else excel).select("request_id")
         counts.append(owners.join(written, "request_id", "left").select(
             "request_id", F.lit(part).alias("part"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))

@@ -87,7 +87,7 @@ def refresh_documents(tables: Tables, changes: Mapping[str, DataFrame], state_di
     done = _stored(spark, f"{state_dir}/written", "run string")
     due = _stored(spark, f"{state_dir}/altered", "run string, month date").join(done, "run", "left_anti").checkpoint()
     if not due.isEmpty():
-        current = tables.with_frames(**{name: store.read().checkpoint() for name, store in stores.items()})
+        current = tables.with_current(**{name: store.read().checkpoint() for name, store in stores.items()})
         altered = windows.join(due, "month", "left_semi")
         replace_partitions(documents(current, altered, keys=["month"], span=span), f"{state_dir}/documents", "month", fmt="json")
         due.select("run").distinct().write.mode("append").parquet(f"{state_dir}/written")

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staysight.session import checkpoint_root
+
 ROOM_KEY = "room_reservation_id"
 VENUE_KEY = "venue_reservation_id"
 
@@ -46,11 +48,26 @@ def latest_versions(df: DataFrame, key: str, columns: Sequence[str] | None = Non
     return out.select(*[F.col(key) if c == key else F.col("_latest")[c].alias(c) for c in order])
 
 
+def _current(tables, table: str, key: str, columns: Sequence[str] | None) -> DataFrame:
+    feed = tables[table]
+    if table not in tables.current:
+        return latest_versions(feed, key, columns)
+    wanted = feed.columns if columns is None else [key, "updated_at", *columns]
+    return feed.select(*[c for c in feed.columns if c in wanted])
+
+
 def current_room_reservations(tables, columns: Sequence[str] | None = None) -> DataFrame:
     """Latest version of every room reservation."""
-    return latest_versions(tables.room_reservation, ROOM_KEY, columns)
+    return _current(tables, "room_reservation", ROOM_KEY, columns)
 
 
 def current_venue_reservations(tables, columns: Sequence[str] | None = None) -> DataFrame:
     """Latest version of every venue reservation."""
-    return latest_versions(tables.venue_reservation, VENUE_KEY, columns)
+    return _current(tables, "venue_reservation", VENUE_KEY, columns)
+
+
+def with_current_reservations(tables):
+    """The tables with both feeds reduced to current versions, written once for all that a job computes from them."""
+    checkpoint_root(tables.spark)
+    return tables.with_current(room_reservation=latest_versions(tables.room_reservation, ROOM_KEY).checkpoint(),
+                               venue_reservation=latest_versions(tables.venue_reservation, VENUE_KEY).checkpoint())

@@ -86,6 +86,8 @@ class Tables:
                  frames: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.source = source
+        #: Change feeds that are reduced to current versions already.
+        self.current: frozenset[str] = frozenset()
         self._frames: dict[str, DataFrame] = {}
         for name, df in (frames or {}).items():
             self._frames[name] = conform(df, name)
@@ -103,10 +105,17 @@ class Tables:
         """A copy in which some tables are replaced, e.g. by a maintained current table."""
         out = Tables(self.spark, self.source)
         out._frames = dict(self._frames)
+        out.current = self.current - set(frames)
         for name, df in frames.items():
             out._frames[name] = conform(df, name)
         return out
 
+    def with_current(self, **frames: DataFrame) -> "Tables":
+        """As :meth:`with_frames`, for change feeds that hold the current version of each reservation only."""
+        out = self.with_frames(**frames)
+        out.current |= set(frames)
+        return out
+
     room_type = property(lambda self: self["room_type"])
     room = property(lambda self: self["room"])
     venue = property(lambda self: self["venue"])

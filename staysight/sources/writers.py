@@ -47,6 +47,19 @@ def replace_partitions(df: DataFrame, base: str, column: str, fmt: str = "parque
         writer.format(fmt).save(base)
 
 
+def write_by_key(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Write ``df`` partitioned by the integer ``column``, one file for each value, and return what was stored.
+
+    Without rows, an empty file under the value 0 holds the columns, so that
+    the dataset can be read without knowing its schema.
+    """
+    df.repartition(column).write.partitionBy(column).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    if stored.isEmpty():
+        df.sparkSession.createDataFrame([], df.drop(column).schema).coalesce(1).write.parquet(partition_path(path, column, 0))
+    return stored
+
+
 def new_run(base: str) -> tuple[str, str]:
     """Id and folder of a new run of a job that writes all its datasets anew; see :func:`publish_run`."""
     run = uuid.uuid4().hex[:12]
