@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from staysight.llm.expressions import unpacked
 from staysight.llm.numbering import number_rows
+from staysight.session import run_folder
 
-#: Levels with so few nodes are kept in one partition, where joins need no shuffle.
+#: Levels with so few nodes are kept in one file.
 FEW = 1 << 13
-#: Levels that proofs descend in one job.
-FLIGHT = 5
+#: Levels that proofs descend in one job; planning takes longer with each.
+FLIGHT = 3
 #: A proof: on each level, the joined digests of the siblings before and after the node.
 PROOF = "array<struct<before:string,after:string>>"
 
@@ -48,6 +49,17 @@ def siblings(proof: Column) -> Column:
     return F.array_join(F.transform(proof, lambda level: F.concat(level["before"], level["after"])), "")
 
 
+def _written(nodes: DataFrame) -> DataFrame:
+    """The nodes, read back from a table of their own.
+
+    A checkpoint would keep what the optimizer has inferred about its plan,
+    and over many levels of joins that grows until planning never ends.
+    """
+    path = run_folder(nodes.sparkSession, "tree-level")
+    nodes.write.parquet(path)
+    return nodes.sparkSession.read.schema(nodes.schema).parquet(path)
+
+
 def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
     """Add ``before`` and ``after``, the joined digests of each node's siblings on either side."""
     at, slot = F.col("at"), F.col("at") % arity
@@ -72,7 +84,7 @@ def _climb(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
     widest, trees, count = nodes.agg(F.max("at"), F.count_if(F.col("at") == 0), F.count("*")).first()
     widest, levels = (widest or 0) + 1, []
     while not levels or widest > 1:
-        levels.append(_with_siblings(nodes, arity).checkpoint())
+        levels.append(_written(_with_siblings(nodes, arity)))
         nodes = levels[-1].where(F.col("at") % arity == 0).select(
             "tree", F.floor(F.col("at") / arity).alias("at"),
             F.when(_is_top(), F.col("hash")).otherwise(digest(F.col("hash"), F.col("after"))).alias("hash"))
@@ -82,15 +94,29 @@ def _climb(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
     return levels, nodes
 
 
+def _under(nodes: DataFrame, above: DataFrame, reach: int, added: list[Column]) -> DataFrame:
+    """``nodes`` with columns of their ancestors in ``above``, whose places are ``reach`` times closer together."""
+    above = above.select(F.col("tree").alias("_tree"), F.col("at").alias("_at"), F.col("proof").alias("_proof"),
+                         *[c for c in above.columns if c == "top"])
+    return nodes.join(above.hint("merge"), F.col("tree").eqNullSafe(F.col("_tree")) & (F.floor(F.col("at") / reach) == F.col("_at"))).select(
+        *[c for c in nodes.columns if c not in ("before", "after", "proof")], *added)
+
+
 def _descend(levels: list[DataFrame], tops: DataFrame, arity: int) -> DataFrame:
-    """The leaves with ``top`` and ``proof``: their tree's ones, with the siblings on the way added in front."""
+    """The leaves with ``top`` and ``proof``: their tree's ones, with the siblings on the way added in front.
+
+    Proofs grow from the top in flights of a few levels.  Within a flight, nodes
+    carry their siblings of that flight alone; what lies above it is joined once.
+    """
     step = F.when(_is_top(), F.array().cast(PROOF)).otherwise(F.array(F.struct("before", "after")))
-    for height, level in reversed(list(enumerate(levels))):
-        above = tops.select(F.col("tree").alias("_tree"), F.col("at").alias("_at"), "top", F.col("proof").alias("_proof"))
-        tops = level.join(above.hint("merge"), F.col("tree").eqNullSafe(F.col("_tree")) & (F.floor(F.col("at") / arity) == F.col("_at"))).select(
-            *[c for c in level.columns if c not in ("before", "after")], "top", F.concat(step, F.col("_proof")).alias("proof"))
-        if height and height % FLIGHT == 0:
-            tops = tops.checkpoint()
+    for low in reversed(range(0, len(levels), FLIGHT)):
+        *lower, highest = levels[low:low + FLIGHT]
+        nodes = highest.withColumn("proof", step).drop("before", "after")
+        for level in reversed(lower):
+            nodes = _under(level, nodes, arity, [F.concat(step, "_proof").alias("proof")])
+        tops = _under(nodes, tops, arity ** (len(lower) + 1), [F.col("top"), F.concat("proof", "_proof").alias("proof")])
+        if low:
+            tops = _written(tops)
     return tops
 
 
@@ -113,6 +139,6 @@ def manifest(rows: DataFrame, key: str, group: str, leaf: str, arity: int = 2) -
     upper, root = _climb(branches, arity)
     known = _descend(upper, root.select("tree", "at", F.col("hash").alias("top"), F.array().cast(PROOF).alias("proof")), arity)
     known = known.select(F.col("row.of").alias("tree"), F.lit(0).cast("long").alias("at"),
-                         F.struct("row.subroot", F.col("top").alias("root")).alias("top"), "proof").checkpoint()
-    return _descend(levels, known, arity).select(*unpacked("row", rows.columns, {
+                         F.struct("row.subroot", F.col("top").alias("root")).alias("top"), "proof")
+    return _descend(levels, _written(known), arity).select(*unpacked("row", rows.columns, {
         "subroot": F.col("top.subroot"), "root": F.col("top.root"), "proof": F.col("proof")}))
