@@ -12,6 +12,9 @@ from staysight.operators.bookings import ROOM_END, ROOM_START, ready_rooms
 from staysight.operators.current import ROOM_KEY, VENUE_KEY, latest_versions
 from staysight.operators.history import CANCELLED, has_status
 
+#: Most days of a reservation that is listed by date, and of one listed by month, when clashes are sought.
+DAYS_BY_DATE, DAYS_BY_MONTH = 31, 1000
+
 
 def _standing(feed: DataFrame, key: str, space: str, start: str, end: str, status: str) -> DataFrame:
     """Current reservations that are not cancelled and have an end: ``id, space_id, start, end``."""
@@ -53,6 +56,8 @@ def double_bookings(tables) -> DataFrame:
     The later reservation of a pair starts while the earlier one lasts.  So the
     earlier one is listed under each date it touches and meets only those that
     start there: a busy space is split by date, and each pair is found once.
+    Long ones are listed under months or years instead, so that a wrong end
+    far in the future costs a few thousand rows, not millions.
     """
     feeds = [("room", tables.room_reservation, ROOM_KEY, "room_id", "room_reservation"),
              ("venue", tables.venue_reservation, VENUE_KEY, "venue_id", "venue_reservation")]
@@ -61,13 +66,22 @@ def double_bookings(tables) -> DataFrame:
         rows = _standing(feed, key, space, f"{name}_booking_date_start", f"{name}_booking_date_end", f"{name}_status")
         rows = rows.where("start < end").select(F.lit(channel).alias("channel"), "*")
         standing = rows if standing is None else standing.unionByName(rows)
-    earlier = standing.select("channel", "space_id", F.explode(F.sequence(as_date("start"), as_date("end"))).alias("day"),
-                              F.col("id").alias("a"), F.col("start").alias("a_start"), F.col("end").alias("a_end"))
-    later = standing.select("channel", "space_id", as_date("start").alias("day"), F.col("id").alias("b"),
+    days = F.datediff(as_date("end"), as_date("start"))
+    grain = F.when(days <= DAYS_BY_DATE, "day").when(days <= DAYS_BY_MONTH, "month").otherwise("year")
+
+    def touched(unit: str):
+        return F.sequence(F.trunc(as_date("start"), unit), F.trunc(as_date("end"), unit), F.expr(f"interval 1 {unit}"))
+
+    periods = (F.when(days <= DAYS_BY_DATE, F.sequence(as_date("start"), as_date("end")))
+               .when(days <= DAYS_BY_MONTH, touched("month")).otherwise(touched("year")))
+    starts = F.inline(F.array(*[F.struct(F.lit(unit).alias("grain"), period.alias("period")) for unit, period in (
+        ("day", as_date("start")), ("month", F.trunc(as_date("start"), "month")), ("year", F.trunc(as_date("start"), "year")))]))
+    earlier = standing.select("channel", "space_id", grain.alias("grain"), F.explode(periods).alias("period"), F.col("id").alias("a"), F.col("start").alias("a_start"), F.col("end").alias("a_end"))
+    later = standing.select("channel", "space_id", starts, F.col("id").alias("b"),
                             F.col("start").alias("b_start"), F.col("end").alias("b_end"))
     starts_within = (F.col("b_start") < F.col("a_end")) & (
         (F.col("a_start") < F.col("b_start")) | ((F.col("a_start") == F.col("b_start")) & (F.col("a") < F.col("b"))))
-    return earlier.join(later, ["channel", "space_id", "day"]).where(starts_within).select(
+    return earlier.join(later, ["channel", "space_id", "grain", "period"]).where(starts_within).select(
         "channel", "space_id", F.least("a", "b").alias("first_reservation_id"),
         F.greatest("a", "b").alias("second_reservation_id"), F.col("b_start").alias("overlap_start"),
         F.least("a_end", "b_end").alias("overlap_end"))

@@ -5,10 +5,14 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from staysight.jobs import analysis_jobs as J
 from staysight.jobs import batch_jobs
 from staysight.jobs.reference import reference_sql
+from staysight.operators.spaces import double_bookings
+from staysight.schema import ROOM_RESERVATION
+from staysight.sources.tables import Tables, load_tables
 from tests.compare import duck, duck_rows, spark_rows
 
 SPAN = dict(s="2022-01-01", e="2025-12-31")
@@ -33,6 +37,21 @@ def test_job_matches_reference(spark, source, name):
     assert found and found == duck_rows(duck(source), reference_sql(name, **CASES[name]))
 
 
+def test_double_bookings_of_long_and_misdated_stays(spark, data_dir):
+    tables = load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    # Made up for the test: (id, start, end) in one room.
+    stays = [(1, "2020-03-01", "9999-12-31"), (2, "2023-12-30", "2024-03-05"), (3, "2024-01-01", "2024-01-03"),
+             (4, "2024-03-05", "2024-03-06"), (5, "2019-01-01", "2020-03-01"), (6, "2024-01-01", "2024-01-02")]
+    rows = spark.createDataFrame([(i, dt.datetime.fromisoformat(s), dt.datetime.fromisoformat(e)) for i, s, e in stays],
+                                 "id long, s timestamp_ntz, e timestamp_ntz")
+    made = {"room_reservation_id": F.col("id"), "room_id": F.lit(7), "updated_at": F.col("s"),
+            "room_reservation_booking_date_start": F.col("s"), "room_reservation_booking_date_end": F.col("e")}
+    rooms = rows.select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ROOM_RESERVATION.fields])
+    tables = Tables(spark, frames={"room_reservation": rooms, "venue_reservation": tables["venue_reservation"].limit(0)})
+    found = [(r.first_reservation_id, r.second_reservation_id) for r in double_bookings(tables).collect()]
+    assert sorted(found) == [(1, 2), (1, 3), (1, 4), (1, 6), (2, 3), (2, 6), (3, 6)]
+
+
 def test_rejected_requests_add_up(spark, source):
     resolved = batch_jobs.request_log_windows(spark, source).collect()
     expected = Counter((r.as_of, r.error) for r in resolved)

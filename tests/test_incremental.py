@@ -78,6 +78,24 @@ def test_stream_daily_aggregates(spark, source):
     assert spark_rows(SJ.stream_occupancy_daily(spark, source)) == duck_rows(con, occ)
 
 
+MONTHLY = """WITH b AS (
+  SELECT c.room_reservation_booking_date_start AS start, c.guest_id FROM ({rooms}) c
+  JOIN room USING (room_id) WHERE room_status = 'ready'
+  UNION ALL
+  SELECT c.venue_reservation_booking_date_start, c.guest_id FROM ({venues}) c
+  JOIN venue USING (venue_id) WHERE venue_status = 'ready'),
+n AS (SELECT CAST(date_trunc('month', start) AS DATE) AS month, count(*) AS bookings,
+  count(DISTINCT CASE WHEN guest_id IN (SELECT guest_id FROM guest_details) THEN guest_id END) AS guests FROM b GROUP BY 1),
+r AS (SELECT CAST(date_trunc('month', receipt_date) AS DATE) AS month, coalesce(sum(receipt_total_amount), 0) AS revenue
+  FROM receipt WHERE receipt_date IS NOT NULL GROUP BY 1)
+SELECT month, coalesce(bookings, 0), coalesce(revenue, 0), coalesce(guests, 0) FROM n FULL JOIN r USING (month)"""
+
+
+def test_stream_kpi_monthly(spark, source):
+    expected = duck_rows(duck(source), MONTHLY.format(rooms=CURRENT_ROOMS, venues=CURRENT_VENUES))
+    assert spark_rows(SJ.stream_kpi_monthly(spark, source)) == expected
+
+
 def test_stream_request_windows_equal_batch(spark, source):
     assert spark_rows(SJ.stream_request_windows(spark, source)) == spark_rows(B.request_log_windows(spark, source))
 

@@ -33,6 +33,19 @@ def test_revenue_and_room_performance_tables(spark, source):
     assert spark_rows(found) == duck_rows(con, reference_sql("room_type_performance", **Q1))
 
 
+def test_highlights_tell_the_summary_in_words(spark, source):
+    con = duck(source)
+    rooms, venues = (len(con.execute(reference_sql(f"{c}_bookings", **Q1)).fetchall()) for c in ("room", "venue"))
+    summary = {r.metric: (r.current_value, r.change.rstrip("%")) for r in report_jobs.report_summary(spark, source).collect()}
+    assert summary["Total Bookings"][0] == str(rooms + venues)
+    lines = [f"{metric}: {summary[metric][0]} ({summary[metric][1]}% change)"
+             for metric in ("Total Bookings", "Total Revenue", "Available Spaces", "Total Guests")]
+    shares = [round(n / (rooms + venues) * 100) for n in (rooms, venues)]
+    lines += [f"Visitor Distribution: {shares[0]}% room guests, {shares[1]}% venue visitors",
+              f"Visitor Trend: {summary['Total Bookings'][1]}% increase this period"]
+    assert {r.line_no: r.text for r in report_jobs.report_highlights(spark, source).collect()} == dict(enumerate(lines, 1))
+
+
 def test_workbook_datasets_hold_the_reports_of_each_run_date(spark, source, tmp_path):
     con, out = duck(source), str(tmp_path / "book")
     first, second = dt.date(2024, 4, 2), dt.date(2024, 4, 3)
