@@ -1,5 +1,6 @@
-"""Jobs that look beyond the dashboard: occupancy rate, booking pace, lost and
-double bookings, free rooms, returning guests and rejected requests."""
+"""Jobs that look beyond the dashboard: occupancy rate, booking pace and forecast,
+lost and double bookings, free rooms, returning guests and their visits,
+unusual receipts and rejected requests."""
 
 from __future__ import annotations
 
@@ -9,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysight.operators import history, spaces
+from staysight.operators import history, known, outliers, spaces, visits
 from staysight.operators.measures import ready_inventory
 from staysight.operators.series import occupancy_daily
 from staysight.plans.requests import (
@@ -74,3 +75,23 @@ def request_log_kpi_errors(spark: SparkSession, source: str) -> DataFrame:
     return requests.groupBy(F.col("as_of").alias("day")).agg(
         F.count("*").alias("requests"), F.count("error").alias("rejected"),
         *[F.count_if(F.col("error") == error).alias(error) for error in errors])
+
+
+def guest_visits(spark: SparkSession, source: str) -> DataFrame:
+    """Whole visits of registered guests, each joined from the room stays and venue events that share dates."""
+    return visits.guest_visits(load_tables(spark, source))
+
+
+def receipt_outliers(spark: SparkSession, source: str, k: float = 10) -> DataFrame:
+    """Receipts whose amount lies far outside the usual range of their month."""
+    return outliers.receipt_outliers(load_tables(spark, source), k)
+
+
+def request_log_bookings_then_now(spark: SparkSession, source: str) -> DataFrame:
+    """Bookings known when each valid request was made beside today's number, to explain why old reports differ."""
+    return known.bookings_then_and_now(load_tables(spark, source))
+
+
+def bookings_forecast_daily(spark: SparkSession, source: str, as_of=dt.date(2025, 1, 1), days: int = 364) -> DataFrame:
+    """Room and venue bookings to expect on each coming day, from what was known at the start of ``as_of``."""
+    return known.bookings_forecast(load_tables(spark, source), as_of, days)

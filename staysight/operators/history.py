@@ -26,7 +26,7 @@ def has_status(column: str, status: str) -> Column:
     return F.lower(column) == F.lit(status)
 
 
-def _channels(tables):
+def channels(tables):
     """Per channel: its name, change feed, key, space id, start column, status column and ready spaces."""
     return [("room", tables.room_reservation, ROOM_KEY, "room_id", ROOM_START, "room_reservation_status",
              ready_rooms(tables)),
@@ -52,7 +52,7 @@ def lost_bookings(tables, first, last) -> DataFrame:
     number before the versions are compared, which keeps that a hash aggregate.
     """
     parts = []
-    for channel, feed, key, space, start, status, ready in _channels(tables):
+    for channel, feed, key, space, start, status, ready in channels(tables):
         lost = F.when(has_status(status, CANCELLED), 1).when(has_status(status, NO_SHOW), 2).otherwise(0)
         current = latest_versions(feed.select(key, space, start, "updated_at", lost.alias("lost")), key)
         parts.append(current.where(in_window(start, first, last)).join(ready, space, "left_semi")
@@ -76,7 +76,7 @@ def booking_pace(tables, first, last, days_before: Sequence[int]) -> DataFrame:
     """
     days = sorted(set(days_before), reverse=True)
     parts = []
-    for channel, feed, key, space, start, _, ready in _channels(tables):
+    for channel, feed, key, space, start, _, ready in channels(tables):
         until = F.lead("updated_at").over(Window.partitionBy(key).orderBy("updated_at"))
         versions = (feed.select(key, space, start, "updated_at").withColumn("until", until)
                     .where(in_window(start, first, last)).join(ready, space, "left_semi")

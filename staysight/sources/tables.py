@@ -126,9 +126,11 @@ class Tables:
     report_request = property(lambda self: self["report_request"])
 
 
-def load_tables(spark: SparkSession, source: str) -> Tables:
-    """Tables read lazily from the folder ``source``."""
-    return Tables(spark, source=source)
+def load_tables(spark: SparkSession, source: str | Tables | Mapping[str, DataFrame]) -> Tables:
+    """Tables read lazily from the folder ``source``, or those handed over: a ``Tables`` or frames by table name."""
+    if isinstance(source, Tables):
+        return source
+    return Tables(spark, source=source) if isinstance(source, str) else Tables(spark, frames=source)
 
 
 def source_table_report(tables: Tables, names=TABLE_NAMES) -> DataFrame:
