@@ -4,100 +4,132 @@ A line here ends at a line feed or at the end of a sentence, so a passage is
 also found within a longer line or between other line feeds.
 
 From every line on, a window runs down to the first line with which it has
-``words`` words, and the line with the smallest hash in it is selected.  Equal
-windows select the same line, so no repeated passage goes without a selected
-line in common.  Selected lines are joined across the corpus, and matches are
-sought around those alone that stand at several places.  From there a match is
-extended both ways, a line at a time: down by the windows that begin at the
-next line, up to its last line by those that end there, as long as they have an
-earlier equal.  Together they cover a repeated run from its first to its last
-line, and the lines of the run go.  Each window is compared with its first
-occurrence only, so the work grows with the text however often a line is
-repeated.
+``words`` words.  Runs of lines with half as many words are hashed, and of
+those within a window the one with the smallest hash is selected.  Equal windows
+select the same run, so no repeated passage goes without a selected run in
+common.  Selected runs are joined across the corpus, and matches are sought
+around those alone that stand at several places.  From there a match is extended
+both ways, a line at a time: down by the windows that begin at the next line, up
+to its last line by those that end there, as long as they have an earlier equal.
+Together they cover a repeated run from its first to its last line, and the lines
+of the run go.  Each window is compared with its first occurrence only, so the
+work grows with the text however often a line is repeated.
+
+Texts are cut and hashed with numpy in the workers; Spark does all the joining.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from xxhash import xxh64_intdigest
 
-from staysight.llm.expressions import let, words as count_words
+from staysight.llm.expressions import let
 from staysight.session import run_folder
 
 #: Words that a repeated passage has at least.
 WORDS = 50
 #: Where a line ends; the white space that ends it is its last character.
 LINE_END = r"(?<=\n)|(?<=[.!?]\s)"
-
-
-def _own() -> WindowSpec:
-    """The lines of one text."""
-    return Window.partitionBy("key", "digest")
-
-
-def _lines(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """Lines with words, once for equal rows: ``key``, ``digest`` of the text, number ``at``, ``words`` and hash ``line``."""
-    lines = (rows.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"),
-                         F.posexplode(F.split(text, LINE_END, -1)).alias("at", "line"))
-             .select("key", "digest", "at", count_words(F.col("line")).cast("int").alias("words"),
-                     F.xxhash64(F.trim("line", F.lit(" \t\r\n\x0b\x0c"))).alias("line"))
-             .where("words > 0").repartition("key", "digest"))
-    return lines.withColumn("above", F.lag("at").over(_own().orderBy("at"))).where(
-        F.col("above").isNull() | (F.col("above") != F.col("at"))).drop("above")
-
-
-def _selected(lines: DataFrame, words: int) -> DataFrame:
-    """Add ``before``, the words above a line, ``mark``, the selected line (line, at) of the window down from it, and ``fresh``.
-
-    ``mark`` is null where fewer than ``words`` words follow.  Windows in a row
-    often select the same line; ``fresh`` tells the first of them.
-    """
-    earlier = _own().orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    down = _own().orderBy("before").rangeBetween(0, words - 1)
-    marked = (lines.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-              .withColumn("mark", F.when(F.sum("words").over(down) >= words, F.min(F.struct("line", "at")).over(down))))
-    last = F.lag("mark.at").over(_own().orderBy("before"))
-    return marked.withColumn("fresh", F.col("mark").isNotNull() & ~F.col("mark.at").eqNullSafe(last))
-
-
-def _windows(selected: DataFrame, words: int) -> DataFrame:
-    """Windows down from and up to every line: first line ``at``, last line ``end``, ``mark`` and hash of their ``content``."""
-    down = _own().orderBy("before").rangeBetween(0, words - 1)
-    up = _own().orderBy("through").rangeBetween(1 - words, 0)
-
-    def window(over, mark: Column) -> Column:
-        return F.struct(F.min("at").over(over).alias("at"), F.max("at").over(over).alias("end"), F.sum("words").over(over).alias("words"),
-                        mark.alias("mark"), F.xxhash64(F.collect_list("line").over(over)).alias("content"))
-
-    # A window up to a line begins with the window down from its own first line, and has its mark.
-    found = selected.withColumn("through", F.col("before") + F.col("words")).select(
-        "key", "digest", "marks", F.col("words").alias("own"), window(down, F.col("mark")).alias("down"),
-        window(up, F.first("mark").over(up)).alias("up"))
-    # One that is short of words without its last line is also the one down from its first line.
-    both = F.array("down", F.when(F.col("up.words") - F.col("own") >= words, F.col("up")))
-    return found.select("key", "digest", F.explode(F.filter(both, lambda w: (w["words"] >= words) & F.array_contains(
-        F.col("marks"), w["mark"]["line"]))).alias("w")).select("key", "digest", "w.at", "w.end", "w.content")
+#: The same ends in UTF-8, matched with the characters before them.
+_ENDS = re.compile(rb"\n|[.!?]\s")
+#: Base of the hash of a run of lines, an odd number, and its inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 2**64)
+
+
+def _smallest(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Where the smallest of ``values[first:last + 1]`` stands, for every pair of bounds; the leftmost of equal ones."""
+    def smaller(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.where(values[a] <= values[b], a, b)
+
+    found, best, width = first.copy(), np.arange(len(values)), 1
+    length = last - first + 1
+    while True:
+        fits = np.flatnonzero((length >= width) & (length < 2 * width))
+        found[fits] = smaller(best[first[fits]], best[last[fits] - width + 1])
+        if 2 * width > length.max():
+            return found
+        best, width = smaller(best[:-width], best[width:]), 2 * width
+
+
+def passages(text: bytes, words: int) -> tuple[np.ndarray, ...] | None:
+    """All windows of a text: first and last line number, hash of the content, and hash and place of the selected run."""
+    ends = [m.end() for m in _ENDS.finditer(text)]
+    lines = [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)])]
+    size = np.fromiter((len(line.split()) for line in lines), np.int64, len(lines))
+    if size.sum() < words:
+        return None
+    at = np.flatnonzero(size)
+    n, upto = len(at), np.cumsum(size[at])
+    before = upto - size[at]
+    power, inverse = (np.cumprod(np.full(n, base, np.uint64)) for base in (BASE, INVERSE))
+    hashes = np.fromiter((xxh64_intdigest(lines[i].strip()) for i in at), np.uint64, n)
+    through = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * power)])
+
+    def content(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return (through[last + 1] - through[first]) * inverse[first]
+
+    half = np.searchsorted(upto, before + words // 2)
+    end = np.append(np.searchsorted(upto, before + words), n)
+    starts = np.flatnonzero(end[:-1] < n)
+    runs = content(np.arange(n), np.minimum(half, n - 1))
+    place = _smallest(runs, starts, np.searchsorted(half, end[starts], "right") - 1)
+    # Windows up from a line begin where no later line would do: their ends lie before the end of the next window down.
+    many = np.maximum(end[starts + 1] - end[starts], 1)
+    first, place = np.repeat(starts, many), np.repeat(place, many)
+    last = end[first] + np.arange(len(first)) - np.repeat(np.cumsum(many) - many, many)
+    return at[first], at[last], content(first, last), runs[place], place
+
+
+def _selected(rows: DataFrame, key: str, text: str, words: int) -> DataFrame:
+    """Selected runs: ``key``, ``digest`` of the text, hash ``mark``, and the windows that selected it (``at, end, content``)."""
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, parts = [], []
+            for i, value in enumerate(batch.column("text")):
+                found = passages(value.as_buffer().to_pybytes(), words)
+                if found is not None:
+                    own.append(np.full(len(found[0]), i))
+                    parts.append(found)
+            if not parts:
+                continue
+            row = np.concatenate(own)
+            at, end, content, mark, place = (np.concatenate(column) for column in zip(*parts))
+            begins = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(place, prepend=-1))
+            offsets = pa.array(np.append(begins, len(row)), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in (
+                at.astype(np.int32), end.astype(np.int32), content.view(np.int64))]
+            keys = [batch.column(c).take(pa.array(row[begins])) for c in ("key", "digest")]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(mark[begins].view(np.int64)), *lists],
+                                             ["key", "digest", "mark", "at", "end", "content"])
+
+    texts = rows.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
+    schema = T.StructType([texts.schema["key"], T.StructField("digest", T.LongType()), T.StructField("mark", T.LongType()),
+                           T.StructField("at", T.ArrayType(T.IntegerType())), T.StructField("end", T.ArrayType(T.IntegerType())),
+                           T.StructField("content", T.ArrayType(T.LongType()))])
+    return texts.mapInArrow(select, schema)
 
 
 def repeated_runs(rows: DataFrame, key: str, text: str, words: int = WORDS) -> DataFrame:
     """Lines to delete: ``key``, ``digest`` of the text, and ``runs``, sorted (at, end) line numbers from 0."""
     spark, folder = rows.sparkSession, run_folder(rows.sparkSession, "repeated-lines")
-    _selected(_lines(rows, key, text), words).write.parquet(f"{folder}/lines")
-    selected = spark.read.parquet(f"{folder}/lines")
-    minima = selected.where("fresh").select("key", "digest", F.col("mark.line").alias("mark"),
-                                            F.xxhash64("key", "digest", "mark.at").alias("place"))
-    several = (minima.groupBy("mark").agg(F.min("place").alias("least"), F.max("place").alias("most")).where("least != most")
-               .select("mark").repartition("mark"))
-    marks = minima.select("key", "digest", "mark").join(several, "mark", "left_semi").groupBy("key", "digest").agg(
-        F.collect_set("mark").alias("marks")).select(F.col("key").alias("_key"), F.col("digest").alias("_digest"), "marks")
-    around = selected.join(marks, F.col("key").eqNullSafe(F.col("_key")) & (F.col("digest") == F.col("_digest"))).drop("_key", "_digest")
-    windows = _windows(around, words).checkpoint()
+    selected = _selected(rows, key, text, words)
+    several = selected.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    windows = (selected.join(several, "mark", "left_semi")
+               .select("key", "digest", F.inline(F.arrays_zip("at", "end", "content")))).checkpoint()
     start = F.struct(F.col("key").isNull().alias("missing"), "key", "digest", "at", "end")
     first = (windows.groupBy("content").agg(F.min(start).alias("first"), F.count("*").alias("n")).where("n > 1")
-             .select("content", "first").repartition("content"))
+             .select("content", "first"))
     elsewhere = ~(F.col("key").eqNullSafe(F.col("first.key")) & (F.col("digest") == F.col("first.digest")))
     (windows.join(first, "content").where(elsewhere | (F.col("at") > F.col("first.end")))
-     .groupBy("key", "digest").agg(F.array_sort(F.collect_list(F.struct("at", "end"))).alias("runs")).write.parquet(f"{folder}/runs"))
+     .groupBy("key", "digest").agg(F.array_sort(F.collect_set(F.struct("at", "end"))).alias("runs")).write.parquet(f"{folder}/runs"))
     return spark.read.parquet(f"{folder}/runs")
 
 
