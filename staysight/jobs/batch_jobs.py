@@ -158,27 +158,28 @@ def dashboard_documents_monthly(spark: SparkSession, source: str, first="2023-01
 
 
 def request_log_exports(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
-    """Export files asked for in the request log, written per request id.
+    """Export files asked for in the request log, written by request id.
 
     Excel requests get the five report datasets (``report_date`` = the
     request's day), pdf requests the report text; json and flagged requests
     produce nothing.  Each run writes all datasets with their columns, even
-    those without rows, partitioned by ``request_id``, to a folder of its own and publishes it when it is
+    those without rows, to a folder of its own and publishes it when it is
     complete, so a rerun replaces every request's output and a run that
     stops halfway changes nothing; ``published_run`` finds the current one.
+    A dataset lies in the order of ``request_id``: a request's rows are read
+    by that column, and a long log does not make a file for each request.
     Returns rows written per (request, part).
     """
     tables = with_current_reservations(load_tables(spark, source))
     out_dir = out_dir or run_folder(spark, "request-exports")
     run, path = new_run(out_dir)
-    r = _logged_requests(tables)
-    excel = r.where(F.col("output") == "excel")
-    pdf = r.where(F.col("output") == "pdf")
+    r = _logged_requests(tables).withColumn("report_date", F.col("as_of")).where(F.col("output").isin("excel", "pdf"))
+    m = window_measures(tables, r).checkpoint()
+    excel, pdf = (m.where(F.col("output") == output) for output in ("excel", "pdf"))
     keys = ["request_id", "report_date"]
-    m = window_measures(tables, excel.withColumn("report_date", F.col("as_of"))).checkpoint()
-    docs = documents(tables, excel.withColumn("report_date", F.col("as_of")), keys=keys).checkpoint()
+    docs = documents(tables, excel, keys=keys, measures=excel).checkpoint()
     parts = {
-        "Summary": summary_rows(m, keys).select(*keys, "metric", "current_value", "change"),
+        "Summary": summary_rows(excel, keys).select(*keys, "metric", "current_value", "change"),
         "Occupancy": docs.select(*keys, F.inline("occupancyData")),
         "Revenue": docs.select(*keys, F.inline("revenueData")).select(
             *keys, "date", peso_text("revenue").alias("revenue")),
@@ -186,7 +187,7 @@ def request_log_exports(spark: SparkSession, source: str, out_dir: str | None =
             *keys, F.col("roomType").alias("room_type"), F.col("bookingFrequency").alias("booking_frequency"),
             F.col("avgStayDuration").alias("average_stay_duration_days")),
         "Visitors": docs.select(*keys, F.inline("visitorData")),
-        "pdf": pdf_rows(window_measures(tables, pdf), ["request_id"]).select(
+        "pdf": pdf_rows(pdf, ["request_id"]).select(
             "request_id", "section", F.col("line_no").cast("int"), "text"),
     }
     counts = []

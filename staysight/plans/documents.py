@@ -104,14 +104,15 @@ def window_room_types(tables, windows: DataFrame, keys: Sequence[str], s: str =
         *keys, F.coalesce(F.col("roomTypePerformance"), F.array().cast(ROOM_TYPES_TYPE)).alias("roomTypePerformance"))
 
 
-def documents(tables, windows: DataFrame, keys: Sequence[str], span=None) -> DataFrame:
+def documents(tables, windows: DataFrame, keys: Sequence[str], span=None, measures: DataFrame | None = None) -> DataFrame:
     """``keys`` followed by the fifteen document fields, one row per window.
 
     ``windows`` holds ``keys``, ``view``, ``window_start`` and ``window_end``.
     ``span`` may give literal dates around all windows and the periods before
-    them, which limits what is read.
+    them, which limits what is read.  ``measures`` may give the result of
+    ``window_measures`` for these windows where it is at hand.
     """
-    m = window_measures(tables, windows, span=span)
+    m = window_measures(tables, windows, span=span) if measures is None else measures
     period = F.when(F.col("view") == F.lit(MONTHLY), F.lit("month")).otherwise(F.lit("week"))
     visitors = F.array(
         F.struct(F.lit("Room Guests").alias("name"), F.col("cur_booked_rooms").cast("bigint").alias("visitors")),

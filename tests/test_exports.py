@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staysight.functions.dates import parse_request_date
 from staysight.jobs import batch_jobs, report_jobs
 from staysight.schema import ROOM_RESERVATION
-from staysight.sources.writers import published_run
+from staysight.sources.writers import published_run, write_by_key
 from staysight.streaming.current_table import CurrentTable
 
 
@@ -52,6 +52,13 @@ def test_request_exports_rerun_replaces_output(spark, data_dir, tmp_path):
     assert stored.count() == after[1, "Summary"]
 
 
+def test_stored_exports_do_not_take_a_file_for_each_request(spark, tmp_path):
+    rows = spark.range(200).select(F.col("id").alias("request_id"), F.lit("line").alias("text")).repartition(5)
+    stored = write_by_key(rows, str(tmp_path / "pdf"), "request_id")
+    assert stored.exceptAll(rows).count() == 0 and stored.count() == 200
+    assert len(stored.inputFiles()) <= 8
+
+
 def test_merge_that_stops_before_its_derived_tables_loses_nothing(spark, data_dir, tmp_path):
     feed = spark.read.schema(ROOM_RESERVATION).parquet(os.path.join(data_dir, "odd", "room_reservation.parquet"))
     half = F.xxhash64("room_reservation_id", "updated_at") % 2 == 0
