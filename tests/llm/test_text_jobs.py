@@ -191,6 +191,16 @@ def test_repeated_passage_within_other_lines_goes(spark):
     assert found[3] == ("Above.\nBelow", 3) and found[4] == ("Only this.", 3)
 
 
+def test_repeated_passages_go_without_python_workers(spark, monkeypatch):
+    # Made up for the test: 60 words in four lines, once with tabs and wide gaps around the lines and once within them.
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/such/python")
+    run = "concat_ws('{}', transform(sequence(1, 4), i -> concat(repeat(concat('w', i, '{}'), 14), 'end.')))"
+    plain, wide, inner = (run.format(*x) for x in ((r"\n", " "), (r" \t\r\n  ", " "), (r"\n", r" \t")))
+    docs = spark.range(1, 4).selectExpr("id", f"CASE id WHEN 1 THEN {plain} WHEN 2 THEN concat('a\\n', {wide}) ELSE {inner} END AS body")
+    found = {r.id: (r.body, r.cut) for r in line_dedup.drop_repeated_lines(docs, "id", "body", "cut").collect()}
+    assert found[1][1] == found[3][1] == 0 and found[2][0].split() == ["a"]
+
+
 def test_pipeline_keeps_clean_documents_once(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
